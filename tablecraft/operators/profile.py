@@ -81,34 +81,35 @@ def text_lengths(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return lng.where(F.col("length").isNotNull()).groupBy("field_name", "length").agg(F.count(F.lit(1)).alias("n"))
 
 
-def ranked_values(long_df: DataFrame, group: list[str], value: str = "value") -> DataFrame:
-    """Adds ``rank0``, the 0-based position of each non-null value within its group in
-    ascending order, without gathering a group into one task.
+def ranked_values(df: DataFrame, group: list[str], order: list[str], carry: list[str] | None = None) -> DataFrame:
+    """Adds ``rank0``, the 0-based position of each row within its group in ascending
+    ``order``, without gathering a group into one task.
 
-    One distributed sort on ``(group, value)``; each partition's per-group counts and
+    One distributed sort on ``(group, order)``; each partition's per-group counts and
     first ids form a table of at most partitions × groups rows, whose running sums give
     every partition's offset within each group. Meant for few groups (columns, classes):
-    that table is broadcast.
+    that table is broadcast. A hot group simply spans several sorted partitions.
     """
-    v = long_df.where(F.col(value).isNotNull()).select(*group, value)
+    carry = [c for c in (carry or []) if c not in group and c not in order]
+    v = df.select(*group, *order, *carry)
     # An explicit partition count keeps adaptive execution from coalescing the two reads
     # of the sorted data differently; the sampled range bounds are deterministic.
     n_parts = int(v.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (v.repartitionByRange(n_parts, *group, value).sortWithinPartitions(*group, value)
+    ordered = (v.repartitionByRange(n_parts, *group, *order).sortWithinPartitions(*group, *order)
                .withColumn("_id", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_part", F.shiftright("_id", 33))
     parts = ordered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_id").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
     ranked = ordered.join(F.broadcast(parts.select("_part", *group, "_first", "_offset")), ["_part", *group])
-    return ranked.select(*group, value, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("rank0"))
+    return ranked.select(*group, *order, *carry, (F.col("_offset") + F.col("_id") - F.col("_first")).alias("rank0"))
 
 
 def exact_quantiles(long_df: DataFrame, group: list[str], probs: dict[str, float], value: str = "value") -> DataFrame:
     """Quantiles with linear interpolation between order statistics (position
     ``(n - 1) p`` from 0), exact, per group. Only the two values around each position
     are kept after ranking."""
-    ranked = ranked_values(long_df, group, value)
+    ranked = ranked_values(long_df.where(F.col(value).isNotNull()), group, [value])
     n = long_df.where(F.col(value).isNotNull()).groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     wants = []
     for name, p in probs.items():
