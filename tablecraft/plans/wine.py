@@ -87,7 +87,7 @@ def group_density_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_rows(samples: DataFrame) -> DataFrame:
     """Labelled samples with their split."""
-    return labelled(samples).join(split_of(samples), ["sample_id", "quality"])
+    return labelled(samples).drop("label_index").join(split_of(samples), ["sample_id", "quality"])
 
 
 def forest_train(samples: DataFrame, n_trees: int = 500, features_per_split: str | int = "sqrt") -> PipelineModel:
