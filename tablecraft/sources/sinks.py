@@ -77,17 +77,21 @@ def write_named_text(df: DataFrame, target: str, header: str | None = None, colu
     _delete_own(spark, staging)
 
 
-def write_named_texts(df: DataFrame, out_dir: str, name_column: str = "file_name", column: str = "message") -> list[str]:
+def write_named_texts(df: DataFrame, out_dir: str, name_column: str = "file_name", column: str = "message",
+                      order: list[str] | None = None) -> list[str]:
     """Writes one text file per distinct ``name_column`` value, in a single job.
 
-    Rows are routed by name so each name is written by one task, then each single part
-    file is renamed to ``<out_dir>/<name>``. A name with no rows gets no file, so side
+    Rows are routed by name so each name is written by one task (in ``order`` when given),
+    then each single part file is renamed to ``<out_dir>/<name>``. A name with no rows gets no file, so side
     files exist only when non-empty. Returns the names written.
     """
     spark = df.sparkSession
     staging = f"{out_dir}/.staging_{uuid.uuid4().hex}"
-    (df.select(F.col(name_column).alias("_name"), F.col(column).alias("value"))
-       .repartition("_name").write.partitionBy("_name").text(staging))
+    order = order or []
+    routed = df.select(F.col(name_column).alias("_name"), F.col(column).alias("value"), *order).repartition("_name")
+    if order:
+        routed = routed.sortWithinPartitions("_name", *order)
+    routed.select("_name", "value").write.partitionBy("_name").text(staging)
     jvm, conf = _hadoop(spark)
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     path, fs = _path(spark, staging)
