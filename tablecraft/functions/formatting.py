@@ -6,15 +6,16 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def shortest_text(values: pd.Series) -> pd.Series:
     """The shortest decimal text that reads back as the same double; ``None`` when null."""
     return values.map(lambda v: "None" if pd.isna(v) else repr(float(v)))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def fixed_10_4(values: pd.Series) -> pd.Series:
     """Right-aligned in 10 characters with exactly 4 decimals, rounded half to even on the
     exact binary value; ``None`` when null."""
