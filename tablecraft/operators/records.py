@@ -225,7 +225,7 @@ def duplicate_key_report(records: DataFrame, spec: RecordSpec) -> DataFrame:
     grouped = ["source", "key_label"]
     counts = records.groupBy(*grouped).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= 2)
     lines = records.select(*grouped, "line_no").join(counts.select(*grouped), grouped, "left_semi")
-    listed = lines.groupBy(*grouped).agg(F.array_join(F.sort_array(F.collect_list(F.col("line_no").cast("string"))), "-").alias("line_nos"))
+    listed = lines.groupBy(*grouped).agg(F.array_join(F.transform(F.sort_array(F.collect_list("line_no")), lambda n: n.cast("string")), "-").alias("line_nos"))
     return counts.join(listed, grouped).select(
         F.lit(spec.table_name).alias("table_name"),
         "source",
