@@ -60,8 +60,9 @@ def correlation_matrix(samples: DataFrame, features: list[str]) -> DataFrame:
     wide = samples.agg(*aggs)
     rows = []
     for k, (a, b) in enumerate(pairs):
-        r = F.try_divide(F.col(f"cov{k}"), F.col(f"sa{k}") * F.col(f"sb{k}"))
-        r = F.when(F.col(f"n{k}") >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+        varying = (F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0)
+        r = F.col(f"cov{k}") / (F.col(f"sa{k}") * F.col(f"sb{k}"))
+        r = F.when((F.col(f"n{k}") >= 2) & varying, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r"), F.col(f"n{k}").alias("n_pairs")))
