@@ -48,27 +48,30 @@ def correlation_matrix(samples: DataFrame, features: list[str]) -> DataFrame:
     """Pearson correlation of every ordered feature pair, diagonal included, over rows
     where both are present; null with fewer than two such rows or a constant column.
 
-    All pairs are reduced in a single aggregate pass over the table.
+    Each row emits one ``(pair, x, y)`` per unordered pair, with both values blanked
+    unless both are present, and a single small aggregate per pair reduces them with a
+    map-side partial step: one pass, and a compact generated aggregate.
     """
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
+    cells = []
     for k, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [F.covar_samp(xa, xb).alias(f"cov{k}"), F.stddev_samp(xa).alias(f"sa{k}"),
-                 F.stddev_samp(xb).alias(f"sb{k}"), F.count_if(both).alias(f"n{k}")]
-    wide = samples.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        varying = (F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0)
-        r = F.col(f"cov{k}") / (F.col(f"sa{k}") * F.col(f"sb{k}"))
-        r = F.when((F.col(f"n{k}") >= 2) & varying, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        rows.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.alias("r"), F.col(f"n{k}").alias("n_pairs")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("feature_a"), F.lit(a).alias("feature_b"), r.alias("r"), F.col(f"n{k}").alias("n_pairs")))
-    return wide.select(F.inline(F.array(*rows)))
+        cells.append(F.struct(F.lit(k).alias("pair"), F.when(both, F.col(a).cast("double")).alias("x"),
+                              F.when(both, F.col(b).cast("double")).alias("y")))
+    lng = samples.select(F.inline(F.array(*cells)))
+    agg = lng.groupBy("pair").agg(
+        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb"),
+        F.count("x").alias("n_pairs"))
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    agg = agg.withColumn("_p", F.element_at(names, F.col("pair") + 1))
+    varying = (F.col("sa") > 0) & (F.col("sb") > 0)
+    r = F.when((F.col("n_pairs") >= 2) & varying,
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sa") * F.col("sb")))))
+    r = F.when(F.col("_p.a") == F.col("_p.b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    one = agg.select(F.col("_p.a").alias("feature_a"), F.col("_p.b").alias("feature_b"), r.alias("r"), "n_pairs")
+    mirror = one.where(F.col("feature_a") != F.col("feature_b")).select(
+        F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"), "r", "n_pairs")
+    return one.unionByName(mirror)
 
 
 def high_correlation_pairs(corr: DataFrame, features: list[str], cutoff: float = 0.9) -> DataFrame:
