@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.fields import clean_field, field_at, split_fields
 from tablecraft.operators import profile
-from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, RecordSpec, ingest, tag_lines, valid_records
+from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, RecordSpec, ingest, tag_lines
 from tablecraft.plans.consolidation import DRUG_KEY, individuals
 from tablecraft.session import new_run_dir, read_table
 
