@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.fields import composite_key
 from tablecraft.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, Ingested, ingest
+from tablecraft.sources.delimited import read_delimited
 from tablecraft.sources.sinks import source_file_name, write_csv, write_named_text, write_named_texts
 
 OUTPUT_COLUMNS = [
@@ -194,17 +195,6 @@ LENIENT_PRESCRIPTION_COLUMNS = {
 }
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    """Header-named delimited files, every column text; header names are trimmed.
-
-    Quotes are ``"`` and a quote inside a quoted value is doubled. Empty lines are
-    skipped, rows of another width are padded or cut, empty fields are null.
-    """
-    df = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-          .option("mode", "PERMISSIVE").option("inferSchema", False).csv(path))
-    return df.toDF(*[c.strip() for c in df.columns])
-
-
 def _pick(df: DataFrame, names: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in names.items()])
 
