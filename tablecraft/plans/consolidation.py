@@ -13,6 +13,7 @@ a shuffle on NPI that adaptive execution may turn into a broadcast or split when
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, Inges
 from tablecraft.sources.delimited import read_delimited
 from tablecraft.sources.sinks import source_file_name, write_csv, write_named_text, write_named_texts
 
+LOG = logging.getLogger("tablecraft.consolidation")
+
 OUTPUT_COLUMNS = [
     "npi",
     "drug_simple_name",
@@ -135,7 +138,9 @@ def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: Data
     def timed(stage: str, fn):
         t0 = time.monotonic()
         n = int(fn())
-        audit.append((stage, n, int((time.monotonic() - t0) * 1000)))
+        ms = int((time.monotonic() - t0) * 1000)
+        audit.append((stage, n, ms))
+        LOG.info("stage %s: %d rows in %d ms", stage, n, ms)
         return n
 
     accepted = {}
@@ -150,6 +155,7 @@ def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: Data
 
         timed(f"{key}_lines_read", read_and_reject)
         audit.append((f"{key}_lines_rejected", int(counts["rejected"]), 0))
+        LOG.info("stage %s_lines_rejected: %d rows", key, counts["rejected"])
         acc = ing.accepted.persist(StorageLevel.MEMORY_AND_DISK)
         accepted[key] = acc
         timed(f"{key}s_accepted", acc.count)
@@ -172,6 +178,8 @@ def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: Data
     for ing in (ins.drugs, ins.physicians, ins.prescriptions):
         ing.tagged.unpersist()
     audit_df = spark.createDataFrame(audit, "stage string, rows bigint, elapsed_ms bigint")
+    write_named_text(audit_df.select(F.concat_ws(",", "stage", "rows", "elapsed_ms").alias("line")),
+                     f"{out_dir}/audit.csv", header="stage,rows,elapsed_ms")
     return StrictRun(result, audit_df, export_path, side_files)
 
 
@@ -236,6 +244,8 @@ def run_lenient(spark: SparkSession, drug_path: str, physician_path: str, prescr
         "prescriptions": read_delimited(spark, prescription_path, "\t").count(),
         "result": result.count(),
     }
+    for name, n in counts.items():
+        LOG.info("lenient %s: %d rows", name, n)
     return result, counts
 
 

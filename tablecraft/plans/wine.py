@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -126,21 +127,25 @@ def tuned_forest(spark: SparkSession, folder: str, search: ForestSearch = Forest
     the validation rows."""
     d = _model_dir(spark, folder, search)
     if not path_exists(spark, f"{d}/complete"):
+        # Each attempt writes into its own folder; the pointer to it is written last.
+        a = f"{d}/attempt-{uuid.uuid4().hex}"
         rows = model_rows(_samples(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
         train = rows.where(F.col("split") == "train")
         results = classify.repeated_cv(train, MODEL_FEATURES, search.candidates, search.repeats, search.folds,
                                        search.n_trees, search.max_depth, search.seed, search.parallelism)
-        cv = classify.summarize_cv(spark, results)
-        cv.write.mode("overwrite").parquet(f"{d}/cv")
-        best = spark.read.parquet(f"{d}/cv").where("selected").first()["features_per_split"]
+        classify.summarize_cv(spark, results).write.parquet(f"{a}/cv")
+        best = spark.read.parquet(f"{a}/cv").where("selected").first()["features_per_split"]
         model = classify.forest_pipeline(MODEL_FEATURES, search.n_trees, best, search.max_depth, search.seed).fit(train)
-        model.write().overwrite().save(f"{d}/model")
+        model.write().save(f"{a}/model")
         votes = classify.tree_votes(model, rows.where(F.col("split") == "validation"), ["sample_id", "label"])
-        votes.withColumnRenamed("label", "actual").write.mode("overwrite").parquet(f"{d}/votes")
-        spark.createDataFrame([(best,)], "features_per_split int").write.mode("overwrite").parquet(f"{d}/complete")
+        votes.withColumnRenamed("label", "actual").write.parquet(f"{a}/votes")
+        spark.createDataFrame([(a, best)], "attempt string, features_per_split int").write.parquet(f"{d}/complete")
         rows.unpersist()
-    model = PipelineModel.load(f"{d}/model")
-    return TunedForest(model, spark.read.parquet(f"{d}/cv"), spark.read.parquet(f"{d}/votes"), classify.class_labels(model))
+    done = spark.read.parquet(f"{d}/complete")
+    # Folders saved before attempts had their own folder hold the outputs directly.
+    a = done.first()["attempt"] if "attempt" in done.columns else d
+    model = PipelineModel.load(f"{a}/model")
+    return TunedForest(model, spark.read.parquet(f"{a}/cv"), spark.read.parquet(f"{a}/votes"), classify.class_labels(model))
 
 
 def repeated_cv_tune_job(spark: SparkSession, folder: str) -> DataFrame:
