@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.fields import composite_key
-from tablecraft.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from tablecraft.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, Ingested, ingest
 from tablecraft.sources.delimited import read_delimited
 from tablecraft.sources.sinks import source_file_name, write_csv, write_named_text, write_named_texts
@@ -54,7 +54,7 @@ def individuals(prescriptions: DataFrame, blank_is_missing: bool = True) -> Data
 def join_consolidated(prescriptions: DataFrame, physicians: DataFrame, drugs: DataFrame,
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Joins individual prescriptions to drugs (checked broadcast) and then to physicians."""
-    with_drug = prescriptions.join(broadcast_if_small(drugs, max_broadcast_rows), DRUG_KEY, "inner")
+    with_drug = lookup_join(prescriptions, drugs, DRUG_KEY, "inner", max_broadcast_rows)
     return with_drug.join(physicians, "npi", "inner").select(*OUTPUT_COLUMNS)
 
 

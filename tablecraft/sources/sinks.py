@@ -115,14 +115,6 @@ def write_csv(df: DataFrame, target: str) -> None:
     df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(target)
 
 
-def write_if_nonempty(df: DataFrame, target: str, column: str = "message") -> bool:
-    """Writes ``column`` as one named text file only when ``df`` has a row; returns whether it did."""
-    if df.isEmpty():
-        return False
-    write_named_text(df, target, column=column)
-    return True
-
-
 def source_file_name(source: Column | str) -> Column:
     """The last path segment of a file name or web address."""
     c = F.col(source) if isinstance(source, str) else source
