@@ -13,26 +13,37 @@ MAX_EDITS = 2
 MIN_CHARS = 40
 
 
-def _substring_keys(line: Column, length: Column, max_edits: int) -> tuple[Column, Column]:
-    """Hashed index segments of a line, and hashed substrings that probe the index.
+def _substrings(max_edits: int) -> Column:
+    """Which substrings of a line meet: rows of ``part, less, shift``.
 
     A line of length n is cut into ``max_edits + 1`` equal segments. A line within
     ``max_edits`` edits keeps one segment unchanged, shifted by no more edits than stand
-    before or behind it. So a line probes, for each length that a shorter or equal partner
-    may have and each of its segments, only the substrings at those shifts.
+    before or behind it. So for each partner that is ``less`` characters shorter, or as long,
+    a line probes each of the partner's segments only at those shifts. Its own segments, with
+    neither, are what others find.
     """
-    parts = max_edits + 1
-    start = lambda n, i: F.floor(n * i / parts).cast("int")
-    index, probe = [], []
-    for i in range(parts):
-        index.append(F.xxhash64(F.lit(i), length, F.substring(line, start(length, i) + 1, start(length, i + 1) - start(length, i))))
+    out = []
+    for part in range(max_edits + 1):
         for less in range(max_edits + 1):
-            n = length - less
-            for shift in range(-max_edits, max_edits + 1):
+            for shift in range(-part, part + 1):
                 behind = less - shift  # net characters that the line has more behind the segment
-                if abs(shift) + abs(behind) <= max_edits and abs(shift) <= i and abs(behind) <= max_edits - i:
-                    probe.append(F.xxhash64(F.lit(i), n, F.substring(line, start(n, i) + 1 + shift, start(n, i + 1) - start(n, i))))
-    return F.array(*index), F.array(*probe)
+                if abs(shift) + abs(behind) <= max_edits and abs(behind) <= max_edits - part:
+                    out.append(F.struct(F.lit(part).alias("part"), F.lit(less).alias("less"), F.lit(shift).alias("shift")))
+    return F.array(*out)
+
+
+def _substring_hashes(lines: DataFrame, max_edits: int) -> DataFrame:
+    """``id, h, indexed`` for every substring of every line that takes part in the join.
+
+    The text is cut as binary with four bytes a character, which needs no search for
+    character borders.
+    """
+    wide = lines.select("id", F.encode("line", "UTF-32").alias("wide")).withColumn("n", (F.length("wide") / 4).cast("int"))
+    cut = wide.select("id", "wide", "n", F.explode(_substrings(max_edits)).alias("s"))
+    n, parts = F.col("n") - F.col("s.less"), max_edits + 1
+    start, end = F.floor(n * F.col("s.part") / parts).cast("int"), F.floor(n * (F.col("s.part") + 1) / parts).cast("int")
+    h = F.xxhash64("s.part", n, F.substring("wide", 4 * (start + F.col("s.shift")) + 1, 4 * (end - start)))
+    return cut.select("id", h.alias("h"), ((F.col("s.less") == 0) & (F.col("s.shift") == 0)).alias("indexed"))
 
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -43,14 +54,13 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     joined, with their text, and the edit distance is checked inside the join. The distance
     is banded: it only looks ``max_edits`` off the diagonal.
     """
-    length = F.length("line")
-    index, probe = _substring_keys(F.col("line"), length, max_edits)
-    keys = F.concat(F.transform(index, lambda h: F.struct(h.alias("h"), F.lit(True).alias("indexed"))), F.transform(probe, lambda h: F.struct(h.alias("h"), F.lit(False).alias("indexed"))))
-    slim = lines.select("id", F.explode(keys).alias("k")).select("id", "k.h", "k.indexed")
+    slim = _substring_hashes(lines, max_edits)
     shared = slim.groupBy("h").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bool_or("indexed").alias("any")).where("any and low < high").select("h")
     live = broadcast_if_few(staged(shared, "line_dedup"), 4_000_000)
-    rows = staged(lines.select("id", "line", F.explode(keys).alias("k")).select("id", "line", "k.h", "k.indexed").join(live, "h", "left_semi").distinct(), "line_dedup")
-    left = rows.where("not indexed").select("h", F.col("id").alias("a"), F.col("line").alias("a_line"))
+    held = staged(slim.join(live, "h", "left_semi").distinct(), "line_dedup")
+    texts = lines.join(broadcast_if_few(held.select("id").distinct()), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line"))
+    rows = staged(held.join(texts, "id"), "line_dedup")
+    left = rows.select("h", F.col("id").alias("a"), F.col("line").alias("a_line"))
     right = rows.where("indexed").select("h", F.col("id").alias("b"), F.col("line").alias("b_line"))
     near = (F.col("a") != F.col("b")) & (F.levenshtein("a_line", "b_line", max_edits) >= 0)
     return left.join(right, (left["h"] == right["h"]) & near).select("a", "b").distinct()
@@ -64,8 +74,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max
     first stands earlier goes too. Lines under ``min_chars`` characters always stay.
     """
     lines = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
-             .select("key", "at", F.lower(F.trim("raw")).alias("line")).where(F.length("line") >= min_chars).withColumn("id", F.xxhash64("line")))
-    places = staged(lines.select("key", "at", "id"), "line_dedup")
+             .select("key", "at", F.lower(F.trim("raw")).alias("line")).where(F.length("line") >= min_chars))
+    lines = staged(lines.withColumn("id", F.xxhash64("line")), "line_dedup")
+    places = lines.select("key", "at", "id")
     firsts = places.groupBy("id").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
     links = staged(near_lines(lines.select("id", "line"), max_edits), "line_dedup")
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()

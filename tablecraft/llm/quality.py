@@ -11,7 +11,7 @@ from tablecraft.session import read_table
 #: Transformed statistics and the spread each one has at least, so that a statistic that is
 #: the same in most documents (no symbols, no repeated lines) gives finite distances.
 STATISTICS = {
-    "log_words": (F.log(F.col("n_words") + 1), 0.3),
+    "log_words": (F.log(F.col("n_words") + 1), 1.0),
     "log_word_length": (F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 0.08),
     "symbol_rate": (F.log1p(20 * F.col("n_symbols") / (F.col("word_chars") + 1)), 0.1),
     "line_repeats": (F.log1p(F.col("n_dup_lines").cast("double")), 0.7),

@@ -18,7 +18,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     without computing it again.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
