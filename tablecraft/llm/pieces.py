@@ -4,6 +4,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -154,6 +155,12 @@ class TrieEncoder:
         return [b"".join([known[w] for w in words]) for words in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(model_file: str) -> TrieEncoder:
+    """One encoder for all tasks of a worker, so that each word is encoded once."""
+    return TrieEncoder(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", out: str = "piece_ids") -> DataFrame:
     """Adds the piece ids of ``text`` as an array column ``out``, replacing any of that name.
 
@@ -165,7 +172,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", out: str
     at = kept.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TrieEncoder(model_file)
+        encoder = encoder_of(model_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
                 some = batch.slice(start, 1024)

@@ -11,18 +11,18 @@ from tablecraft.session import read_table
 #: Transformed statistics and the spread each one has at least, so that a statistic that is
 #: the same in most documents (no symbols, no repeated lines) gives finite distances.
 STATISTICS = {
-    "log_words": (F.log(F.col("n_words") + 1), 1.0),
-    "log_word_length": (F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 0.08),
-    "symbol_rate": (F.log1p(20 * F.col("n_symbols") / (F.col("word_chars") + 1)), 0.1),
-    "line_repeats": (F.log1p(F.col("n_dup_lines").cast("double")), 0.7),
-    "word_repeats": (F.sqrt(F.col("n_repeat_words") / (F.col("n_words") + 1)), 0.25),
+    "ln(n_words + 1)": 1.0,
+    "ln((word_chars + 1) / (n_words + 1))": 0.08,
+    "ln(1 + 20 * n_symbols / (word_chars + 1))": 0.1,
+    "ln(1 + n_dup_lines)": 0.7,
+    "sqrt(n_repeat_words / (n_words + 1))": 0.25,
 }
 #: Share of each group that the covariance with the smallest determinant describes.
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 3
 #: Groups with fewer documents give no estimate and reject nothing.
 SMALLEST_GROUP = 50
-#: Squared distances are scaled to the median of a chi-square with five degrees of freedom; one in a million normal rows lies beyond the cut.
+#: Median of a chi-square with five degrees of freedom: distances are scaled down to it where they are larger. One in a million normal rows lies beyond the cut.
 CHI_SQUARE_MEDIAN = 4.351
 CHI_SQUARE_CUT = 35.9
 
@@ -108,7 +108,7 @@ def robust_distances(rows: DataFrame, group: list[str], floors: list[float], fit
     middle = fitted.join(estimate, group).groupBy(*group).agg(F.percentile_approx(_distance(p), 0.5, 1000).alias("middle"))
     scaled = broadcast_if_few(staged(middle, "quality"))
     return (rows.join(estimate, group, "left").join(scaled, group, "left")
-            .withColumn("distance", _distance(p) * CHI_SQUARE_MEDIAN / F.greatest("middle", F.lit(0.1))).select(*rows.columns, "distance"))
+            .withColumn("distance", _distance(p) * CHI_SQUARE_MEDIAN / F.greatest("middle", F.lit(CHI_SQUARE_MEDIAN))).select(*rows.columns, "distance"))
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -124,12 +124,12 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     plain = docs.select(F.col(key).alias("key"), F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.coalesce(F.col(source), F.lit("")).alias("source"), F.col(text).alias("text"))
     counted = text_statistics(plain).drop("text")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = staged(counted.withColumn("base_failed", failed).withColumns({f"x{i}": c for i, (c, _) in enumerate(STATISTICS.values())}), "quality")
+    rows = staged(counted.withColumn("base_failed", failed).withColumns({f"x{i}": F.expr(statistic) for i, statistic in enumerate(STATISTICS)}), "quality")
     sizes = rows.where(~F.col("base_failed")).groupBy("lang", "source").count()
     small = broadcast_if_few(staged(sizes.where(F.col("count") < SMALLEST_GROUP).select("lang", "source", F.lit(True).alias("small")), "quality"))
     rows = rows.join(small, ["lang", "source"], "left").withColumn("source", F.when(F.col("small"), None).otherwise(F.col("source")))
     rows = rows.withColumn("source", F.coalesce("source", F.lit("\0few documents"))).drop("small")
-    far = robust_distances(rows, ["lang", "source"], [f for _, f in STATISTICS.values()], ~F.col("base_failed"))
+    far = robust_distances(rows, ["lang", "source"], list(STATISTICS.values()), ~F.col("base_failed"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CHI_SQUARE_CUT)
     return far.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")
 

@@ -6,6 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -129,6 +130,12 @@ class WordEncoder:
             yield self._encode([first])[0] + b"".join([known[w] for w in rest])
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker, so that each word is encoded once."""
+    return WordEncoder(tokenizer_file)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> None:
     """Encodes every document, in order of ``key``, and writes the ids below ``path``.
 
@@ -138,7 +145,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     empty one; rows with equal keys are all kept, ordered by text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_of(tokenizer_file), np.array([end_id], "<u4").tobytes()
         segment, keys, bodies, size = 0, [], [], 0
 
         def row() -> pa.RecordBatch:

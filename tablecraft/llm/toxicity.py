@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,13 @@ from tablecraft.session import read_table
 
 #: Characters that stand for letters in disguised words.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "l", "+": "t"}
-#: Bounds of the classifier: labelled training documents it reads, and word features it weighs.
+#: Bounds of the classifier: labelled training documents it reads, and signs it keeps.
 TRAINING_DOCS = 10_000
-CANDIDATE_FEATURES = 5_000
+SIGNS = 5_000
+#: Share of toxic documents among those that hold a sign, for the sign to count at all.
+PRECISION = 0.8
+#: Log-likelihood gain that a sign needs; six toxic documents and no clean one at a base rate of a tenth give 13.8.
+EVIDENCE = 12.0
 #: Documents from this score on are called toxic.
 THRESHOLD = 0.3
 #: Words whose score a task remembers before it starts afresh.
@@ -90,9 +95,9 @@ def plain_words(token: str, language: np.ndarray) -> list[str]:
     return found
 
 
-def features(word: str) -> list[str]:
+def stems(word: str) -> list[str]:
     """A word and its openings: inflected forms share the opening."""
-    return [word] + [f"{word[:n]}*" for n in (4, 5, 6) if len(word) >= n]
+    return [word] + [f"{word[:n]}*" for n in range(4, 9) if len(word) >= n]
 
 
 def tokens(text: str | None) -> set[str]:
@@ -105,80 +110,73 @@ def tokens(text: str | None) -> set[str]:
 
 @dataclass
 class ToxicityModel:
-    """Feature probabilities, the rate of toxic documents without any feature, and the letter model."""
+    """How likely a document is toxic that holds at least so many words of a stem.
 
-    weights: dict[str, float]
+    ``weights`` are keyed by stem and number of distinct words (1 to 3); ``rest`` is the rate
+    among documents without any such sign, and ``language`` the letter model.
+    """
+
+    weights: dict[tuple[str, int], float]
     rest: float
     language: np.ndarray
-    known: dict[str, float] = field(default_factory=dict)
+    known: dict[str, list[str]] = field(default_factory=dict)
 
-    def token_weight(self, token: str) -> float:
-        words = plain_words(token, self.language)
-        return max((self.weights.get(f, 0.0) for w in words for f in features(w)), default=0.0)
+    def __post_init__(self) -> None:
+        self.listed = {stem for stem, _ in self.weights}
 
     def score(self, text: str | None) -> float:
-        """Probability that at least one sign in the text is toxic; a text without words has the rest's rate."""
-        found, known = tokens(text), self.known
+        """The strongest sign in the whole text; a text without any, such as an empty one, has the rest's rate."""
+        found, known, seen = tokens(text), self.known, Counter()
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        clean = 1.0 - self.rest
         for t in found:
-            if (w := known.get(t)) is None:
-                known[t] = w = self.token_weight(t)
-            if w:
-                clean *= 1.0 - w
-        return 1.0 - clean
+            if (hits := known.get(t)) is None:
+                known[t] = hits = [s for s in {s for w in plain_words(t, self.language) for s in stems(w)} if s in self.listed]
+            if hits:
+                seen.update(hits)
+        return max([self.rest, *(self.weights.get((s, k), 0.0) for s, n in seen.items() for k in range(1, min(n, 3) + 1))])
+
+
+def signs(text: str | None, language: np.ndarray) -> list[tuple[str, int]]:
+    """Every stem of a text with each number of distinct words, up to 3, that it has at least."""
+    words = {w for t in tokens(text) for w in plain_words(t, language)}
+    return [(s, k) for s, n in Counter(s for w in words for s in stems(w)).items() for k in range(1, min(n, 3) + 1)]
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learns which words mark toxic documents.
 
     The letter model reads all of ``docs``. The classifier reads at most ``TRAINING_DOCS``
-    labelled documents, chosen by a hash of their key, and of their words the
-    ``CANDIDATE_FEATURES`` that tell the classes apart best. Of these it takes, one after
-    the other, the feature that accounts for most toxic documents not yet accounted for, so
-    ordinary words of often copied toxic documents get no weight. Rows with a null label are
-    left out; without toxic examples every document scores alike.
+    labelled documents, chosen by a hash of their key; of near copies among them, which share
+    their smallest word hashes, it reads one, so that ordinary words of a much copied toxic
+    document get no weight. It keeps at most ``SIGNS`` signs, the most telling ones, whose
+    evidence is stronger than chance among so many words. Rows with a null label are left
+    out; without toxic examples every document scores alike.
     """
     language = letter_trigrams(docs, text)
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).orderBy(F.xxhash64("key"), "toxic").limit(TRAINING_DOCS)
-    sample = staged(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key"), "toxicity")
-    reader = ToxicityModel({}, 0.0, language)
-
-    def doc_features(body: str | None) -> set[str]:
-        return {f for t in tokens(body) for w in plain_words(t, reader.language) for f in features(w)}
+    sample = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), "key")
+    look = F.slice(F.array_sort(F.transform(F.array_distinct(F.split(F.lower("text"), r"\s+")), lambda w: F.xxhash64(w))), 1, 3)
+    sample = staged(sample.withColumn("look", look).dropDuplicates(["look", "toxic"]), "toxicity")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
         for batch in batches:
             for body, toxic in zip(batch["text"], batch["toxic"]):
-                seen[toxic > 0].update(doc_features(body))
-        names = [f for f in seen[1]]
-        yield pd.DataFrame({"feature": names, "toxic": [seen[1][f] for f in names], "clean": 0})
-        yield pd.DataFrame({"feature": list(seen[0]), "toxic": 0, "clean": list(seen[0].values())})
+                seen[toxic > 0].update(signs(body, language))
+        for toxic, counter in enumerate(seen):
+            rows = iter(counter.items())
+            while some := list(islice(rows, 50_000)):
+                yield pd.DataFrame([(s, k, n * toxic, n * (1 - toxic)) for (s, k), n in some], columns=["stem", "words", "toxic", "clean"]).astype({"stem": object})
 
     n_all, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum((F.col("toxic") > 0).cast("int")), F.lit(0))).first()
     base = (n_toxic + 0.5) / (n_all + 1)
-    counts = sample.mapInPandas(count, "feature string, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
+    counts = sample.select("text", "toxic").mapInPandas(count, "stem string, words int, toxic long, clean long").groupBy("stem", "words").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c"))
     share = F.col("t") / (F.col("t") + F.col("c"))
     gain = F.col("t") * F.log(share / base) + F.when(F.col("c") > 0, F.col("c") * F.log((1 - share) / (1 - base))).otherwise(0)
-    best = {r[0]: (r[1], r[2]) for r in counts.where((F.col("t") >= 3) & (share > max(0.5, 2 * base))).orderBy(gain.desc(), "feature").limit(CANDIDATE_FEATURES).collect()}
-
-    @F.pandas_udf("array<string>")
-    def signs(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda b: sorted(doc_features(b) & best.keys()))
-
-    left = [set(r[0]) for r in sample.where("toxic > 0").select(signs("text")).collect()]
-    weights: dict[str, float] = {}
-    while True:
-        open_docs = Counter(f for d in left for f in d)
-        feature = max(open_docs, key=lambda f: (open_docs[f] * np.log((best[f][0] + 0.5) / (best[f][0] + best[f][1] + 1) / base), f), default=None)
-        if feature is None or open_docs[feature] < 3:
-            break
-        t, c = best[feature]
-        weights[feature] = (t + base) / (t + c + 1)
-        left = [d for d in left if feature not in d]
-    return ToxicityModel(weights, (len(left) + 0.5) / (n_all - n_toxic + len(left) + 1) if n_all else 0.0, language)
+    telling = counts.where((F.col("t") > 0) & (share >= PRECISION) & (gain >= EVIDENCE)).orderBy(gain.desc(), "stem", "words").limit(SIGNS)
+    weights = {(r["stem"], r["words"]): (r["t"] + base) / (r["t"] + r["c"] + 1) for r in telling.collect()}
+    return ToxicityModel(weights, base / 2, language)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "score") -> DataFrame:

@@ -50,11 +50,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 def place_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Column:
     """The longest place rule that fits, as a struct ``rule, verdict``; null if none does."""
-    out = None
+    out = F.when(F.lit(False), F.struct(F.lit("").alias("rule"), F.lit("").alias("verdict")))
     for h, p, verdict in sorted(rules, key=lambda r: -len(r[0] + r[1])):
         fits = ((host == h) | host.endswith(f".{h}")) & path.startswith(p)
-        value = F.struct(F.lit(h + p).alias("rule"), F.lit(verdict).alias("verdict"))
-        out = F.when(fits, value) if out is None else out.when(fits, value)
+        out = out.when(fits, F.struct(F.lit(h + p).alias("rule"), F.lit(verdict).alias("verdict")))
     return out
 
 
