@@ -217,12 +217,12 @@ def dedup_keep_first(records: DataFrame, key: tuple[str, ...], order: tuple[str,
 
 
 def duplicate_key_report(records: DataFrame, spec: RecordSpec) -> DataFrame:
-    """One row per (source, key) found on two or more valid lines of that source.
+    """One row per (source, key columns) found on two or more valid lines of that source.
 
     The counts are aggregated first with a map-side partial step; only the line numbers
     of keys that really repeat are gathered, in ascending order.
     """
-    grouped = ["source", "key_label"]
+    grouped = ["source", "key_label", *spec.key]  # different keys may share a label
     counts = records.groupBy(*grouped).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= 2)
     lines = records.select(*grouped, "line_no").join(counts.select(*grouped), grouped, "left_semi")
     listed = lines.groupBy(*grouped).agg(F.array_join(F.transform(F.sort_array(F.collect_list("line_no")), lambda n: n.cast("string")), "-").alias("line_nos"))

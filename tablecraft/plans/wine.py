@@ -1,9 +1,9 @@
 """Sample screening and random-forest jobs over a folder holding ``wine_samples``.
 
 The tuned forest is expensive (five repeats of ten folds for three candidates, 500
-trees each), so the whole search, the refit model and the validation votes are saved in
-a model folder below the shared folder, keyed by the input file's identity and the
-search parameters; the queries that need the model load it from there.
+trees each), so every fold's score, the refit model and the validation votes are saved in
+a model folder below the shared folder, keyed by the samples' content and the search
+parameters; a stopped search resumes, and the queries that need the model load it from there.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tablecraft.operators import classify, features
 from tablecraft.plans.profiling import WINE_MEASURES, WINE_NUMERIC
 from tablecraft.session import new_run_dir, read_table, shared_dir
-from tablecraft.sources.sinks import path_exists
 
 # The measurements the model uses: all but the two acidity columns.
 MODEL_FEATURES = [c for c in WINE_MEASURES if c not in ("fixed_acidity", "volatile_acidity")]
 SEED = 2510
+SCORE = "repeat int, fold int, features_per_split int, accuracy double, kappa double"
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class ForestSearch:
     repeats: int = 5
     folds: int = 10
     n_trees: int = 500
-    max_depth: int = 8
+    max_depth: int = classify.DEFAULT_DEPTH
     seed: int = SEED
     parallelism: int = 8
 
@@ -105,13 +105,22 @@ def forest_train_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, t.numNodes, t.depth) for i, t in enumerate(trees)], "tree_no int, n_nodes int, depth int")
 
 
-def _model_dir(spark: SparkSession, folder: str, search: ForestSearch) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/wine_samples.parquet")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getFileStatus(p)
-    ident = json.dumps([st.getPath().toString(), st.getLen(), st.getModificationTime(), search.__dict__], sort_keys=True, default=str)
-    return f"{shared_dir(spark)}/tablecraft/wine_forest/{hashlib.sha1(ident.encode()).hexdigest()}"
+#: Raise this when the search itself changes, so that results saved before are not taken.
+SEARCH_VERSION = 2
+
+
+def _model_dir(samples: DataFrame, search: ForestSearch) -> str:
+    """One folder for each content of the samples and each set of search parameters."""
+    content = samples.agg(F.count("*"), F.sum(F.xxhash64(*samples.columns).cast("decimal(38,0)"))).first()
+    ident = json.dumps([SEARCH_VERSION, content[0], str(content[1]), search.__dict__], sort_keys=True)
+    return f"{shared_dir(samples.sparkSession)}/tablecraft/wine_forest/{hashlib.sha1(ident.encode()).hexdigest()}"
+
+
+def _complete(spark: SparkSession, folder: str) -> list[str]:
+    """The completely written tables below ``folder``, in name order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
 @dataclass
@@ -124,26 +133,37 @@ class TunedForest:
 
 def tuned_forest(spark: SparkSession, folder: str, search: ForestSearch = ForestSearch()) -> TunedForest:
     """Runs (or loads) the repeated cross-validated search, the refit and the votes of
-    the validation rows."""
-    d = _model_dir(spark, folder, search)
-    if not path_exists(spark, f"{d}/complete"):
-        # Each attempt writes into its own folder; the pointer to it is written last.
-        a = f"{d}/attempt-{uuid.uuid4().hex}"
-        rows = model_rows(_samples(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    the validation rows.
+
+    Every fold's score is saved as it ends, so a search that was stopped goes on where it
+    was. If two searches finish together, both results are whole and the first by name counts.
+    """
+    samples = _samples(spark, folder)
+    d = _model_dir(samples, search)
+    done = _complete(spark, f"{d}/results")
+    if not done:
+        rows = model_rows(samples).persist(StorageLevel.MEMORY_AND_DISK)
         train = rows.where(F.col("split") == "train")
+        saved = _complete(spark, f"{d}/scores")
+        scores = [r.asDict() for r in spark.read.schema(SCORE).parquet(*saved).collect()] if saved else []
+
+        def save(score: dict) -> None:
+            spark.createDataFrame([score], SCORE).coalesce(1).write.parquet(f"{d}/scores/{uuid.uuid4().hex}")
+
         results = classify.repeated_cv(train, MODEL_FEATURES, search.candidates, search.repeats, search.folds,
-                                       search.n_trees, search.max_depth, search.seed, search.parallelism)
+                                       search.n_trees, search.max_depth, search.seed, search.parallelism, done=scores, save=save)
+        # Each attempt writes into its own folder; a row that names it is written last.
+        a = f"{d}/attempt-{uuid.uuid4().hex}"
         classify.summarize_cv(spark, results).write.parquet(f"{a}/cv")
         best = spark.read.parquet(f"{a}/cv").where("selected").first()["features_per_split"]
-        model = classify.forest_pipeline(MODEL_FEATURES, search.n_trees, best, search.max_depth, search.seed).fit(train)
+        model = classify.forest_pipeline(MODEL_FEATURES, search.n_trees, best, search.max_depth, search.seed).fit(train.coalesce(1 + train.count() // classify.ROWS_PER_PARTITION))
         model.write().save(f"{a}/model")
         votes = classify.tree_votes(model, rows.where(F.col("split") == "validation"), ["sample_id", "label"])
         votes.withColumnRenamed("label", "actual").write.parquet(f"{a}/votes")
-        spark.createDataFrame([(a, best)], "attempt string, features_per_split int").write.parquet(f"{d}/complete")
+        spark.createDataFrame([(a, best)], "attempt string, features_per_split int").write.parquet(f"{d}/results/{uuid.uuid4().hex}")
         rows.unpersist()
-    done = spark.read.parquet(f"{d}/complete")
-    # Folders saved before attempts had their own folder hold the outputs directly.
-    a = done.first()["attempt"] if "attempt" in done.columns else d
+        done = _complete(spark, f"{d}/results")
+    a = spark.read.parquet(done[0]).first()["attempt"]
     model = PipelineModel.load(f"{a}/model")
     return TunedForest(model, spark.read.parquet(f"{a}/cv"), spark.read.parquet(f"{a}/votes"), classify.class_labels(model))
 
