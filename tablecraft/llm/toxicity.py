@@ -119,7 +119,7 @@ class ToxicityModel:
     weights: dict[tuple[str, int], float]
     rest: float
     language: np.ndarray
-    known: dict[str, list[str]] = field(default_factory=dict)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.listed = {stem for stem, _ in self.weights}
@@ -131,7 +131,7 @@ class ToxicityModel:
             known.clear()
         for t in found:
             if (hits := known.get(t)) is None:
-                known[t] = hits = [s for s in {s for w in plain_words(t, self.language) for s in stems(w)} if s in self.listed]
+                known[t] = hits = tuple({s for w in plain_words(t, self.language) for s in stems(w)} & self.listed)
             if hits:
                 seen.update(hits)
         return max([self.rest, *(self.weights.get((s, k), 0.0) for s, n in seen.items() for k in range(1, min(n, 3) + 1))])
