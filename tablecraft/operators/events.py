@@ -201,3 +201,37 @@ def season_summary(results: DataFrame, goals: DataFrame) -> DataFrame:
         F.coalesce("longest_win_streak", F.lit(0)).cast("int").alias("longest_win_streak"),
         F.coalesce("top_scorer_goals", F.lit(0)).cast("bigint").alias("top_scorer_goals"),
     )
+
+
+def log_conflicts(results: DataFrame) -> DataFrame:
+    """Matches between two followed clubs whose goal logs disagree on the score.
+
+    ``results`` has such a match twice, once per club. ``team_a`` is the club that sorts first.
+    """
+    match = ["competition", "season", "round"]
+
+    def log(name: str, team: str, opponent: str, own: str, other: str) -> DataFrame:
+        return results.select(*match, F.col("team").alias(team), F.col("opponent").alias(opponent),
+                              F.col("goals_for").alias(f"log_{name}_goals_{own}"), F.col("goals_against").alias(f"log_{name}_goals_{other}"))
+
+    a = log("a", "team_a", "team_b", "a", "b").where(F.col("team_a") < F.col("team_b"))
+    b = log("b", "team_b", "team_a", "b", "a").where(F.col("team_a") < F.col("team_b"))
+    differ = (F.col("log_a_goals_a") != F.col("log_b_goals_a")) | (F.col("log_a_goals_b") != F.col("log_b_goals_b"))
+    columns = [*match, "team_a", "team_b", "log_a_goals_a", "log_a_goals_b", "log_b_goals_a", "log_b_goals_b"]
+    return a.join(b, [*match, "team_a", "team_b"]).where(differ).select(*columns).distinct()
+
+
+def schedule_coverage(goals: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Club-seasons whose schedule lacks rounds of the goal log or has rounds dated out of order.
+
+    A round is misdated if one of its rows is dated later than some row of a higher round, so
+    a postponed match is listed and not those it was moved past.
+    """
+    higher = Window.partitionBy(*CLUB_SEASON).orderBy("round").rangeBetween(1, Window.unboundedFollowing)
+    late = F.coalesce(F.col("match_date") > F.min("match_date").over(higher), F.lit(False))
+    planned = schedule.select(*MATCH, F.lit(True).alias("planned"), late.alias("late"))
+    logged = goals.select(*MATCH).distinct().select(*MATCH, F.lit(False).alias("planned"), F.lit(False).alias("late"))
+    rounds = planned.unionByName(logged).groupBy(*MATCH).agg(F.bool_or("planned").alias("planned"), F.bool_or("late").alias("late"))
+    listed = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("round").cast("int"))))
+    out = rounds.groupBy(*CLUB_SEASON).agg(listed(~F.col("planned")).alias("missing_rounds"), listed(F.col("late")).alias("misdated_rounds"))
+    return out.where((F.size("missing_rounds") > 0) | (F.size("misdated_rounds") > 0))

@@ -94,3 +94,32 @@ def best_and_worst(scores: DataFrame, k: int = 10) -> DataFrame:
 
     return (number(best, "best", [F.asc("score"), F.asc("layout_id")])
             .unionByName(number(worst, "worst", [F.desc("score"), F.asc("layout_id")])))
+
+
+def repairs(layouts: DataFrame, board: int = BOARD) -> DataFrame:
+    """Single moves that make a layout cover every board cell exactly once.
+
+    If the other tiles leave a gap of a tile's own size, the gap's centre of mass follows from
+    theirs: the board's sum of cell centres less what they cover. That gives each tile one
+    place to try, and the moved layout is then tested: all tiles on the board, their areas
+    filling it, no two overlapping. One shuffle gathers the few tiles of each layout.
+    """
+    tile = F.struct("tile", *[F.col(c).cast("int").alias(c) for c in ("x", "y", "w", "h")])
+    whole = unique_tiles(layouts).groupBy("layout_id").agg(F.sort_array(F.collect_list(tile)).alias("tiles"))
+    total = lambda value: F.aggregate("tiles", F.lit(0).cast("long"), lambda s, t: s + value(t))
+    area = lambda t: (t["w"] * t["h"]).cast("long")
+    # Twice the sum of cell centres along one side, which stays a whole number.
+    moment = lambda at, size: lambda t: area(t) * (2 * t[at] + t[size])
+    full = whole.where(total(area) == board ** 2).select(
+        "layout_id", "tiles", total(moment("x", "w")).alias("mx"), total(moment("y", "h")).alias("my"), F.posexplode("tiles").alias("at", "t"))
+    t = F.col("t")
+    place = lambda m, at, size: (F.lit(board ** 3) - F.col(m) + moment(at, size)(t)) / area(t) - t[size]
+    tried = full.select("layout_id", "tiles", "at", "t", (place("mx", "x", "w") / 2).alias("px"), (place("my", "y", "h") / 2).alias("py"))
+    tried = tried.where("px = floor(px) and py = floor(py) and (px != t.x or py != t.y)").withColumns({"to_x": F.col("px").cast("int"), "to_y": F.col("py").cast("int")})
+    moved = F.transform("tiles", lambda o, i: F.when(i == F.col("at"), F.struct(t["tile"].alias("tile"), F.col("to_x").alias("x"), F.col("to_y").alias("y"), t["w"].alias("w"), t["h"].alias("h"))).otherwise(o))
+    inside = lambda o: (o["x"] >= 0) & (o["y"] >= 0) & (o["x"] + o["w"] <= board) & (o["y"] + o["h"] <= board)
+    meet = lambda a, b: (a["x"] < b["x"] + b["w"]) & (b["x"] < a["x"] + a["w"]) & (a["y"] < b["y"] + b["h"]) & (b["y"] < a["y"] + a["h"])
+    # Every tile meets itself, so a layout without overlaps has as many meetings as tiles.
+    meetings = F.aggregate("moved", F.lit(0), lambda s, a: s + F.size(F.filter("moved", lambda b: meet(a, b))))
+    exact = tried.withColumn("moved", moved).where(F.forall("moved", inside)).where(meetings == F.size("moved"))
+    return exact.select("layout_id", "t.tile", F.col("t.x").alias("from_x"), F.col("t.y").alias("from_y"), "to_x", "to_y")

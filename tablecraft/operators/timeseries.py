@@ -104,3 +104,25 @@ def threshold_bands(stored: DataFrame) -> DataFrame:
         "temperature", threshold_band(F.col("temperature"), TEMPERATURE_BANDS).alias("temperature_band"),
         "humidity", threshold_band(F.col("humidity"), HUMIDITY_BANDS).alias("humidity_band"),
     )
+
+
+def rollup(stored: DataFrame) -> DataFrame:
+    """Hourly and daily figures per station and metric.
+
+    Readings are aggregated once, by hour; hours then count in their own bucket and in their
+    day's, so the raw series is shuffled a single time.
+    """
+    def figures(metric: str):
+        value = F.col(metric)
+        at = F.when(value.isNotNull(), F.col("ts"))
+        return F.struct(F.lit(metric).alias("metric"), F.count(value).alias("n"), F.sum(value).alias("total"), F.min(value).alias("low"),
+                        F.max(value).alias("high"), F.min_by(value, at).alias("first"), F.max_by(value, at).alias("last"))
+
+    hours = stored.groupBy("station", bucket_start(F.col("ts"), 60).alias("hour")).agg(F.array(*[figures(m) for m in METRICS]).alias("f"))
+    buckets = F.array(F.struct(F.lit("hour").alias("resolution"), F.col("hour").alias("bucket_start")),
+                      F.struct(F.lit("day").alias("resolution"), bucket_start(F.col("hour"), 24 * 60).alias("bucket_start")))
+    rows = hours.select("station", "hour", "f", F.inline(buckets)).select("station", "hour", "resolution", "bucket_start", F.inline("f"))
+    filled = F.when(F.col("n") > 0, F.col("hour"))
+    return rows.groupBy("station", "metric", "resolution", "bucket_start").agg(
+        F.sum("n").alias("n_values"), F.min_by("first", filled).alias("first_value"), F.max_by("last", filled).alias("last_value"),
+        F.min("low").alias("min_value"), F.max("high").alias("max_value"), F.try_divide(F.sum("total"), F.sum("n")).alias("mean_value"))

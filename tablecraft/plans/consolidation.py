@@ -324,3 +324,34 @@ def ingest_physicians_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_prescriptions_job(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest_job(spark, folder, "prescription_lines", PRESCRIPTIONS)
+
+
+#: Prescribing per medical school over the view ``consolidated``, the rows of the strict consolidation.
+SCHOOL_PROFILE_SQL = """
+SELECT medical_school, count(DISTINCT npi) AS prescribers, CAST(coalesce(sum(total_claim_count), 0) AS BIGINT) AS claims,
+       CAST(coalesce(sum(total_claim_count) FILTER (WHERE drug_opioid_flag = 'Y'), 0) AS BIGINT) AS opioid_claims,
+       CAST(coalesce(sum(total_claim_count) FILTER (WHERE drug_long_acting_opioid_flag = 'Y'), 0) AS BIGINT) AS long_acting_opioid_claims,
+       CAST(coalesce(sum(total_claim_count) FILTER (WHERE drug_antibiotic_flag = 'Y'), 0) AS BIGINT) AS antibiotic_claims,
+       CAST(coalesce(sum(total_claim_count) FILTER (WHERE drug_antipsychotic_flag = 'Y'), 0) AS BIGINT) AS antipsychotic_claims,
+       opioid_claims / nullif(claims, 0) AS opioid_share
+FROM consolidated GROUP BY medical_school
+"""
+
+
+def school_profile(consolidated: DataFrame) -> DataFrame:
+    """Per medical school: prescribers, claims, and the claims of each flagged drug class.
+
+    Claims are first summed per prescriber, so a school with very many rows spreads over its
+    prescribers and needs no distinct count.
+    """
+    classes = ("opioid", "long_acting_opioid", "antibiotic", "antipsychotic")
+    claims = F.coalesce("total_claim_count", F.lit(0)).cast("long")
+    sums = [F.sum(claims).alias("claims")] + [F.sum(F.when(F.col(f"drug_{c}_flag") == "Y", claims).otherwise(0)).alias(f"{c}_claims") for c in classes]
+    one = consolidated.groupBy("medical_school", "npi").agg(*sums)
+    names = ["claims", *[f"{c}_claims" for c in classes]]
+    school = one.groupBy("medical_school").agg(F.count("npi").alias("prescribers"), *[F.sum(n).alias(n) for n in names])
+    return school.withColumn("opioid_share", F.try_divide("opioid_claims", "claims"))
+
+
+def school_prescribing_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return school_profile(consolidate_strict(*_line_tables(spark, folder)))

@@ -113,3 +113,12 @@ def season_report(spark: SparkSession, goals: DataFrame, schedule: DataFrame, ou
 def season_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return season_report(spark, _goals(spark, folder), read_table(spark, folder, "match_schedule"),
                          new_run_dir(spark, "season_report"))
+
+
+def match_log_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return events.log_conflicts(_results(spark, folder))
+
+
+def schedule_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests the schedule as first collected against the goal logs."""
+    return events.schedule_coverage(_goals(spark, folder), read_table(spark, folder, "draft_schedule"))

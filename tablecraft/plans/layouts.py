@@ -26,3 +26,7 @@ def cell_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_and_worst_layouts_job(spark: SparkSession, folder: str) -> DataFrame:
     return rectangles.best_and_worst(rectangles.layout_scores(_layouts(spark, folder)))
+
+
+def layout_repairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rectangles.repairs(_layouts(spark, folder))

@@ -77,3 +77,7 @@ def conditions_report(spark: SparkSession, stored: DataFrame) -> DataFrame:
 
 def conditions_report_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return conditions_report(spark, _stored(spark, folder))
+
+
+def readings_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.rollup(_stored(spark, folder))

@@ -28,6 +28,8 @@ JOBS = {
     "goal_minute_histogram": goals.goal_minute_histogram_job,
     "opponents_never_scored": goals.opponents_never_scored_job,
     "distinct_values": goals.distinct_values_job,
+    "match_log_conflicts": goals.match_log_conflicts_job,
+    "schedule_coverage": goals.schedule_coverage_job,
     "penalty_goals": goals.penalty_goals_job,
     "added_time_goals": goals.added_time_goals_job,
     "season_report": goals.season_report_job,
@@ -36,6 +38,7 @@ JOBS = {
     "readings_in_range": readings.readings_in_range_job,
     "series_reducers": readings.series_reducers_job,
     "time_buckets": readings.time_buckets_job,
+    "readings_rollup": readings.readings_rollup_job,
     "threshold_bands": readings.threshold_bands_job,
     "threshold_rule_windows": readings.threshold_rule_windows_job,
     "alert_states": readings.alert_states_job,
@@ -45,6 +48,7 @@ JOBS = {
     "layout_scores": layouts.layout_scores_job,
     "cell_coverage": layouts.cell_coverage_job,
     "best_and_worst_layouts": layouts.best_and_worst_layouts_job,
+    "layout_repairs": layouts.layout_repairs_job,
     "null_profile": profiling.null_profile_job,
     "frequency_table": profiling.frequency_table_job,
     "count_distinct": profiling.count_distinct_job,
@@ -76,3 +80,10 @@ def test_every_sql_file_has_a_job():
 def test_matches_reference_sql(spark, data_root, name, folder):
     d = f"{data_root}/{folder}"
     assert_same_rows(JOBS[name](spark, d), duck_query(d, SQL[name].read_text()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_school_profile_sums_the_consolidation(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    sql = f"WITH consolidated AS ({SQL['consolidate_strict'].read_text()}) {consolidation.SCHOOL_PROFILE_SQL}"
+    assert_same_rows(consolidation.school_prescribing_profile_job(spark, d), duck_query(d, sql))
