@@ -16,8 +16,9 @@ from tablecraft.session import read_table
 
 #: The vocabulary writes a space as this mark.
 MARK = "▁"
-#: Words whose pieces a task remembers before it starts afresh.
+#: Words and neighbouring pieces that a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_500_000
+REMEMBERED_PAIRS = 2_000_000
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -40,7 +41,7 @@ class PieceVocabulary:
         for value, i in self.byte_ids.items():
             self.bytes_of[i] = bytes([value])
         self._edges: dict[tuple[str, bool], list[tuple[str, float]]] = {}
-        self._joint: dict[tuple[str, str], bool] = {}
+        self.joint: dict[tuple[str, str], bool] = {}
 
     def merge(self, word: str) -> tuple[list[str], tuple[str, str] | None]:
         """Merges a word's characters, best rank first and leftmost among equals.
@@ -84,14 +85,14 @@ class PieceVocabulary:
         rank comes before either of them is merged inwards. Between equal ranks the left
         merge comes first.
         """
-        if (found := self._joint.get((left, right))) is None:
+        if (found := self.joint.get((left, right))) is None:
             found = True
             for a, a_ends in self._edge(left, True):
                 for b, b_ends in self._edge(right, False):
                     rank = self.rank.get(a + b)
                     if rank is not None and rank < a_ends and rank <= b_ends and rank >= max(self.rank.get(a, 0) if len(a) > 1 else 0, self.rank.get(b, 0) if len(b) > 1 else 0):
                         found = False
-            self._joint[left, right] = found
+            self.joint[left, right] = found
         return found
 
     def reachable(self, piece: str) -> bool:
@@ -146,6 +147,8 @@ class TrieEncoder:
         """The ids of each text as little-endian 32-bit integers."""
         split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         known = self.known
+        if len(self.vocabulary.joint) > REMEMBERED_PAIRS:
+            self.vocabulary.joint.clear()
         new = {w for words in split for w in words if w not in known}
         if new:
             if len(known) > REMEMBERED_WORDS:
