@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tablecraft.llm.tables import broadcast_if_few, staged
 from tablecraft.session import read_table
 
-#: Edits that near-equal lines may differ by, and characters a line needs to be compared at all.
+#: Edits that near-equal lines may differ by, and characters a line needs to be compared by edits.
 MAX_EDITS = 2
 MIN_CHARS = 40
+#: What a shorter line must hold to go when it repeats exactly: three words, or six characters in a script without spaces between words.
+WORDY = r"(?:[\p{L}\p{N}]\S*\s[^\p{L}\p{N}]*){2}[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{6}"
 
 
 def _substrings(max_edits: int) -> Column:
@@ -71,14 +73,15 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max
 
     Lines are compared lower-cased and without outer white space. Of equal lines the first
     stays, in order of key and line number; a line within ``max_edits`` edits of one that
-    first stands earlier goes too. Lines under ``min_chars`` characters always stay.
+    first stands earlier goes too. Lines under ``min_chars`` characters go only as exact
+    repeats, and stay if they have fewer than three words, like a lone bracket or heading.
     """
     lines = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
-             .select("key", "at", F.lower(F.trim("raw")).alias("line")).where(F.length("line") >= min_chars))
+             .select("key", "at", F.lower(F.trim("raw")).alias("line")).where((F.length("line") >= min_chars) | F.col("line").rlike(WORDY)))
     lines = staged(lines.withColumn("id", F.xxhash64("line")), "line_dedup")
     places = lines.select("key", "at", "id")
     firsts = places.groupBy("id").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
-    links = staged(near_lines(lines.select("id", "line"), max_edits), "line_dedup")
+    links = staged(near_lines(lines.where(F.length("line") >= min_chars).select("id", "line"), max_edits), "line_dedup")
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     first_of_b = firsts.select(F.col("id").alias("b"), F.col("first").alias("b_first"))
     earlier = both.join(first_of_b, "b").groupBy("a").agg(F.min("b_first").alias("near_first")).withColumnRenamed("a", "id")

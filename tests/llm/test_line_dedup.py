@@ -34,6 +34,13 @@ def test_near_lines_finds_every_pair(spark):
         assert got == {frozenset((a, b)) for a in lines for b in lines if a < b and distance(a, b) <= edits}
 
 
+def test_short_lines_go_as_exact_repeats_of_three_words(spark):
+    short = "All rights reserved.\nRead more\n- - - -\n* one - two\n版权所有翻印必究\n}"
+    rows = [(1, short), (2, f"{short}\nall rights reserved!\nALL RIGHTS RESERVED.")]
+    out = {r["doc_id"]: r["text"] for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: short, 2: "Read more\n- - - -\n* one - two\n}\nall rights reserved!"}
+
+
 def test_first_line_stays_and_short_lines_are_left_alone(spark):
     long, other = prose(3, 12), prose(4, 12)
     rows = [(1, f"{long}\nshort\n{other}"), (2, f"short\n {long.upper()}\nnew text that stands only here, in this one place"), (3, long[:20] + "x" + long[20:]), (None, long), (4, None)]
