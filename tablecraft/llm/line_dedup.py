@@ -1,16 +1,26 @@
-"""Removes lines that repeat, exactly or within a few edits, across all documents."""
+"""Removes lines that repeat, exactly or with small changes, across all documents."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.tables import broadcast_if_few, staged
 from tablecraft.session import read_table
 
-#: Edits that near-equal lines may differ by, and characters a line needs to be compared by edits.
+#: Edits that near-equal lines of any length may differ by, and characters a line needs to be compared by edits.
 MAX_EDITS = 2
 MIN_CHARS = 40
+#: Longer lines may differ by one edit for so many characters.
+CHARS_PER_EDIT = 10
+#: Words in a run, neighbouring runs of which one is kept, and the words from which a line keeps only those.
+RUN_WORDS = 3
+RUN_WINDOW = 4
+MANY_WORDS = 20
+#: Share of a line's runs that an earlier line must have for their texts to be compared.
+SHARED_RUNS = 0.1
 #: What a shorter line must hold to go when it repeats exactly: three words, or six characters in a script without spaces between words.
 WORDY = r"(?:[\p{L}\p{N}]\S*\s[^\p{L}\p{N}]*){2}[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{6}"
 
@@ -68,25 +78,70 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return left.join(right, (left["h"] == right["h"]) & near).select("a", "b").distinct()
 
 
+def _word_runs(lines: DataFrame) -> DataFrame:
+    """``lines`` with the hashes ``runs`` of their word runs.
+
+    Of every ``RUN_WINDOW`` neighbouring runs in a long line the one with the smallest hash is
+    kept, so lines that have ``RUN_WORDS + RUN_WINDOW - 1`` words in a row in common share one.
+    """
+    w, h = F.col("_w"), F.col("_h")
+    split = lines.withColumn("_w", F.split("line", r"\s+")).where(F.size("_w") >= RUN_WORDS)
+    hashed = split.withColumn("_h", F.transform(F.sequence(F.lit(0), F.size("_w") - RUN_WORDS), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(RUN_WORDS)])))
+    least = F.transform(F.sequence(F.lit(1), F.size("_h") - RUN_WINDOW + 1), lambda i: F.array_min(F.slice(h, i, RUN_WINDOW)))
+    return hashed.withColumn("runs", F.array_distinct(F.when(F.size("_w") < MANY_WORDS, h).otherwise(least))).drop("_w", "_h")
+
+
+def reworded_lines(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
+    """``id`` of the different ``lines`` (``id, first, line``) that nearly equal one with a smaller ``first``.
+
+    Lines nearly equal each other if they differ by at most one edit for every
+    ``chars_per_edit`` characters of the longer one. Lengths fall into classes so wide that
+    such lines are in the same or neighbouring ones. For each word run and class, the line
+    that stands first is the one others are compared with, so the work grows with the lines
+    and not with the pairs in a group.
+    """
+    n, step = F.length("line"), math.log(chars_per_edit / (chars_per_edit - 1)) * 1.01
+    # explode_outer: for explode, Spark would add a filter that computes all runs anew for each word
+    runs = _word_runs(lines).select("id", "first", n.alias("n"), F.floor(F.log(n) / step).cast("int").alias("class"), F.size("runs").alias("n_runs"), F.explode_outer("runs").alias("run"))
+    shared = broadcast_if_few(staged(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "line_dedup"), 4_000_000)
+    held = staged(runs.join(shared, "run", "left_semi"), "line_dedup")
+    leaders = held.groupBy("run", "class").agg(F.min(F.struct("first", "id", "n")).alias("leader"))
+    leaders = broadcast_if_few(staged(leaders, "line_dedup"))
+    probes = held.withColumn("class", F.explode(F.array(*[F.col("class") + d for d in (-1, 0, 1)])))
+    met = probes.join(leaders, ["run", "class"]).where((F.col("leader.first") < F.col("first")) & (F.abs(F.col("leader.n") - F.col("n")) * chars_per_edit <= F.greatest("leader.n", "n")))
+    pairs = met.groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b"), "n_runs").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_RUNS * F.col("n_runs"))
+    pairs = staged(pairs.select("a", "b"), "line_dedup")
+    ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line_dedup")
+    texts = staged(lines.join(broadcast_if_few(ids), "id", "left_semi").groupBy("id").agg(F.first("line").alias("line")), "line_dedup")
+    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("a_line")), "a").join(texts.select(F.col("id").alias("b"), F.col("line").alias("b_line")), "b")
+    # few bytes, but milliseconds a pair: dealt to all cores
+    both = staged(both.repartition(4 * lines.sparkSession.sparkContext.defaultParallelism), "line_dedup")
+    near = F.expr(f"levenshtein(a_line, b_line, cast(floor(greatest(length(a_line), length(b_line)) / {chars_per_edit}) as int)) >= 0")
+    return both.where(near).select(F.col("a").alias("id")).distinct()
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``key, places``: for each document the sorted numbers of the lines to drop.
 
     Lines are compared lower-cased and without outer white space. Of equal lines the first
-    stays, in order of key and line number; a line within ``max_edits`` edits of one that
-    first stands earlier goes too. Lines under ``min_chars`` characters go only as exact
-    repeats, and stay if they have fewer than three words, like a lone bracket or heading.
+    stays, in order of key and line number. A line goes too if it is within ``max_edits``
+    edits of one that first stands earlier, or within a tenth of its length. Lines under
+    ``min_chars`` characters go only as exact repeats, and stay if they have fewer than three
+    words, like a lone bracket or heading.
     """
     lines = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
              .select("key", "at", F.lower(F.trim("raw")).alias("line")).where((F.length("line") >= min_chars) | F.col("line").rlike(WORDY)))
     lines = staged(lines.withColumn("id", F.xxhash64("line")), "line_dedup")
-    places = lines.select("key", "at", "id")
-    firsts = places.groupBy("id").agg(F.min(F.struct("key", "at")).alias("first"), F.count("*").alias("n"))
-    links = staged(near_lines(lines.where(F.length("line") >= min_chars).select("id", "line"), max_edits), "line_dedup")
+    place, places = F.struct("key", "at"), lines.select("key", "at", "id")
+    repeats = staged(places.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("id", "first"), "line_dedup")
+    once = lines.where(F.length("line") >= min_chars).join(broadcast_if_few(repeats), "id", "left").where(F.col("first").isNull() | (place == F.col("first"))).select("id", place.alias("first"), "line")
+    links = staged(near_lines(once.select("id", "line"), max_edits), "line_dedup")
     both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    first_of_b = firsts.select(F.col("id").alias("b"), F.col("first").alias("b_first"))
-    earlier = both.join(first_of_b, "b").groupBy("a").agg(F.min("b_first").alias("near_first")).withColumnRenamed("a", "id")
-    known = staged(firsts.join(earlier, "id", "left").where((F.col("n") > 1) | F.col("near_first").isNotNull()).select("id", "first", (F.col("near_first") < F.col("first")).alias("near")), "line_dedup")
-    gone = places.join(broadcast_if_few(known), "id").where(F.coalesce("near", F.lit(False)) | (F.struct("key", "at") != F.col("first")))
+    firsts = staged(once.select("id", "first").join(broadcast_if_few(staged(both.select(F.col("a").alias("id")).distinct(), "line_dedup")), "id", "left_semi"), "line_dedup")
+    ordered = both.join(firsts.select(F.col("id").alias("a"), F.col("first").alias("a_first")), "a").join(firsts.select(F.col("id").alias("b"), F.col("first").alias("b_first")), "b")
+    near = ordered.where("b_first < a_first").select(F.col("a").alias("id")).union(reworded_lines(once)).distinct()
+    known = staged(repeats.unionByName(near, allowMissingColumns=True), "line_dedup")
+    gone = places.join(broadcast_if_few(known), "id").where(F.col("first").isNull() | (place != F.col("first")))
     return gone.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("places"))
 
 

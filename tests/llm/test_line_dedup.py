@@ -41,6 +41,21 @@ def test_short_lines_go_as_exact_repeats_of_three_words(spark):
     assert out == {1: short, 2: "Read more\n- - - -\n* one - two\n}\nall rights reserved!"}
 
 
+def test_longer_lines_may_differ_by_a_tenth(spark):
+    rows, near = [], set()
+    for n in [59, 60, 99, 100, 119, 120, 133, 134, 299, 300]:
+        for edits in (n // 10 - 1, n // 10, n // 10 + 2):
+            for kept in (15, 15 + edits):  # characters put in, or in place of others
+                at = len(rows)
+                line = prose(100 + at, 80)[:n - 1] + "."
+                other = line[:15] + "#" * edits + line[kept:]
+                rows += [(at, line), (at + 1, other)]
+                if distance(line, other) <= len(other) // 10:
+                    near.add(at + 1)
+    out = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_dropped_lines > 0").collect()
+    assert {r["doc_id"] for r in out} == near
+
+
 def test_first_line_stays_and_short_lines_are_left_alone(spark):
     long, other = prose(3, 12), prose(4, 12)
     rows = [(1, f"{long}\nshort\n{other}"), (2, f"short\n {long.upper()}\nnew text that stands only here, in this one place"), (3, long[:20] + "x" + long[20:]), (None, long), (4, None)]
