@@ -98,15 +98,17 @@ class WordEncoder:
 
     The vocabulary's split pattern never joins a visible character to a following space, so
     a text may be cut before every space that a visible character follows. Texts with other
-    spacing are encoded whole.
+    spacing are encoded whole. With ``plain_specials``, the names of special tokens are
+    encoded like any other text; otherwise they become those tokens, as in the library.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, plain_specials: bool = False, remembered: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.remembered = remembered
         self.known: dict[str, bytes] = {}
         self.odd_spacing = re.compile(r" (?=\s|$)")
 
@@ -123,7 +125,7 @@ class WordEncoder:
             known = self.known
             new = [w for w in set(rest) if w not in known]
             if new:
-                if len(known) > REMEMBERED_WORDS:
+                if len(known) > self.remembered:
                     known.clear()
                     new = list(set(rest))
                 known.update(zip(new, self._encode([" " + w for w in new])))
@@ -146,7 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_of(tokenizer_file), np.array([end_id], "<u4").tobytes()
-        segment, keys, bodies, size = 0, [], [], 0
+        part, segment, keys, bodies, size = None, 0, [], [], 0
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(bodies), "<u4")
@@ -154,7 +156,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema=_SEGMENT)
 
         for batch in batches:
-            part = batch.column(2)[0].as_py() if batch.num_rows else None
+            part = batch.column(2)[0].as_py() if batch.num_rows else part
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
                 for k, ids in zip(some.column(0).to_pylist(), encoder([t or "" for t in some.column(1).to_pylist()])):

@@ -28,6 +28,15 @@ def test_words_encode_like_whole_texts(text):
     assert list(coder([text])) == coder._encode([text])
 
 
+def test_names_of_special_tokens():
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  z"]
+    coder = Tokenizer.from_file(VOCABULARY)
+    for plain in (False, True):
+        coder.encode_special_tokens = plain
+        expected = [coder.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(b, "<u4").tolist() for b in WordEncoder(VOCABULARY, plain_specials=plain)(texts)] == expected
+
+
 def test_files_give_back_every_document(spark, odd_docs, no_docs, scratch):
     coder = Tokenizer.from_file(VOCABULARY)
     at, expected = 0, {}
