@@ -16,9 +16,11 @@ from tablecraft.session import read_table
 
 #: The vocabulary writes a space as this mark.
 MARK = "▁"
-#: Words and neighbouring pieces that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_500_000
-REMEMBERED_PAIRS = 2_000_000
+#: Words (a few hundred bytes each) after which a task keeps only those it has met again, and neighbouring pieces after which it starts afresh.
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 250_000
+#: Texts encoded at once.
+TEXTS_AT_ONCE = 256
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
@@ -33,7 +35,6 @@ class PieceVocabulary:
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i): i for i in plain}
         self.rank = {model.id_to_piece(i): -model.get_score(i) for i in plain}
-        self.longest = max(map(len, self.ids))
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in every if model.is_byte(i)}
         self.bytes_of = [b""] * len(every)
         for piece, i in self.ids.items():
@@ -111,8 +112,13 @@ class TrieEncoder:
 
     def __init__(self, model_file: str):
         self.vocabulary = v = PieceVocabulary(model_file)
-        self.usable = {p for p in v.ids if v.reachable(p)}
+        self.usable = {p: i.to_bytes(4, "little") for p, i in v.ids.items() if v.reachable(p)}
+        #: How long the pieces are that end with three given characters, the longest first.
+        self.lengths: dict[str, list[int]] = {}
+        for length, end in sorted({(-len(p), p[-3:]) for p in self.usable if len(p) > 2}):
+            self.lengths.setdefault(end, []).append(-length)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, pieces: list[str]) -> bytes:
         v, out = self.vocabulary, []
@@ -122,39 +128,44 @@ class TrieEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encodes new marked words and remembers them."""
-        v, usable, longest = self.vocabulary, self.usable, self.vocabulary.longest
-        ends: list[str] = [""]  # the last piece of each prefix of the current word
+        v, usable, lengths, apart = self.vocabulary, self.usable, self.lengths, self.vocabulary.joint
+        ends, paths = [""], [b""]  # for each prefix of the current word, its last piece and all its ids
         before = ""
         for word in sorted(words):
             if word.startswith(MARK * 2):  # runs of marks share one rank: only the merge order itself settles them
                 self.known[word] = self._ids(v.merge(word)[0])
                 continue
-            shared = len(os.path.commonprefix((before, word)))
-            del ends[shared + 1:]
+            shared = 0
+            for x, y in zip(before, word):
+                if x != y:
+                    break
+                shared += 1
+            del ends[shared + 1:], paths[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                for length in (*lengths.get(word[end - 3:end], ()), 2, 1) if end > 2 else range(end, 0, -1):
+                    start = end - length
+                    if start < 0:
+                        continue
                     piece = word[start:end]
-                    if (piece in usable or start == end - 1) and (start == 0 or v.stays_apart(ends[start], piece)):
+                    ids = usable.get(piece) or (self._ids([piece]) if length == 1 else None)
+                    if ids and (not start or ((fits := apart.get((ends[start], piece))) is None and v.stays_apart(ends[start], piece)) or fits):
                         ends.append(piece)
+                        paths.append(paths[start] + ids)
                         break
-            before, pieces, end = word, [], len(word)
-            while end:
-                pieces.append(ends[end])
-                end -= len(ends[end])
-            self.known[word] = self._ids(pieces[::-1])
+            before = word
+            self.known[word] = paths[-1]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        known = self.known
         if len(self.vocabulary.joint) > REMEMBERED_PAIRS:
             self.vocabulary.joint.clear()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         new = {w for words in split for w in words if w not in known}
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = {w for words in split for w in words}
-            self.learn(list(new))
+        known.update({w: older[w] for w in new if w in older})
+        self.learn([w for w in new if w not in known])
         return [b"".join([known[w] for w in words]) for words in split]
 
 
@@ -164,27 +175,35 @@ def encoder_of(model_file: str) -> TrieEncoder:
     return TrieEncoder(model_file)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", out: str = "piece_ids") -> DataFrame:
+def decoded_text(ids: list[int], bytes_of: list[bytes]) -> str:
+    """The text that piece ids stand for, without the space that encoding puts before every text."""
+    return b"".join([bytes_of[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+
+
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", out: str = "piece_ids", decoded: str | None = None) -> DataFrame:
     """Adds the piece ids of ``text`` as an array column ``out``, replacing any of that name.
 
     Ids equal those of the vocabulary's own library, without start or end marks. A null text
-    gives an empty array, like an empty one. Rows are independent: no shuffle.
+    gives an empty array, like an empty one. With ``decoded``, the ids are decoded again in
+    the same pass, as ``decode_pieces`` would, into a column of that name. Rows are
+    independent: no shuffle.
     """
-    kept = [c for c in docs.columns if c != out]
+    kept = [c for c in docs.columns if c not in (out, decoded)]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema.fields)
     at = kept.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                some = batch.slice(start, 1024)
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
                 bodies = encoder([t or "" for t in some.column(at).to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum([len(b) // 4 for b in bodies])]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(bodies), "<i4")))
-                yield pa.RecordBatch.from_arrays([*some.columns, ids], names=[*kept, out])
+                again = [pa.array([decoded_text(np.frombuffer(b, "<i4").tolist(), encoder.vocabulary.bytes_of) for b in bodies], pa.string())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*some.columns, ids, *again], names=[*kept, out, *([decoded] if decoded else [])])
 
-    return docs.select(*kept).mapInArrow(run, f"{schema}, `{out}` array<int>")
+    return docs.select(*kept).mapInArrow(run, f"{schema}, `{out}` array<int>" + (f", `{decoded}` string" if decoded else ""))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids", out: str = "decoded") -> DataFrame:
@@ -197,7 +216,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "piece_ids", o
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bytes_of = PieceVocabulary(model_file).bytes_of
         for column in batches:
-            yield column.map(lambda row: None if row is None else b"".join([bytes_of[i] for i in row.tolist()]).decode("utf-8", "replace").removeprefix(" "))
+            yield column.map(lambda row: None if row is None else decoded_text(row.tolist(), bytes_of))
 
     return encoded.withColumn(out, decode(F.col(ids)))
 
@@ -206,5 +225,4 @@ def encode_documents_job(spark: SparkSession, folder: str, tokenizer_dir: str |
     """Piece ids of every document, with a flag that decoding them gives the text back."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
+    return encode_pieces(docs, model, decoded="decoded").select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.col("text")).alias("round_trip"))
