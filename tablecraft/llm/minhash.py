@@ -23,8 +23,12 @@ BAND = 4
 MANTISSA = 10
 #: Chance, for sets of one size and per value of the mantissa, that registers agree although the smallest hashes differ.
 COLLISION = 0.169919
-#: Shingles hashed at once.
+#: Shingles hashed at once, and shingles of which sets are compared at once.
 SHINGLES_AT_ONCE = 4096
+COLUMNS_AT_ONCE = 2048
+#: Shingles in a block of documents that one task compares with another block, and the fewest that a document counts for.
+BLOCK_SHINGLES = 1 << 20
+LEAST_SHINGLES = 512
 
 _MULTIPLIERS = np.random.default_rng(20_170).integers(0, 2**63, BUCKETS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -80,6 +84,20 @@ def estimated_share(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np
     return (equal - chance) / (1 - chance)
 
 
+def shingle_sets(suspects: DataFrame, docs: DataFrame, key: str, text: str, shingle_words: int) -> DataFrame:
+    """``id, shingles`` of the staged ``suspects`` (``id, key, content``), made again from the texts."""
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
+
+        for batch in batches:
+            made = [shingle_set(t, shingle_words) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([xxh3_128_digest(s.tobytes()) for s in made], pa.binary()), pa.array([s.view(np.int64) for s in made], pa.list_(pa.int64()))], names=["content", "shingles"])
+
+    texts = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).cast("string").alias("text")).join(broadcast_if_few(suspects.select("key").distinct()), F.col("_key").eqNullSafe(F.col("key")), "left_semi")
+    made = texts.select("text").mapInArrow(sets, "content binary, shingles array<long>").join(broadcast_if_few(suspects.select("id", "content")), "content")
+    return staged(made.groupBy("id").agg(F.first("shingles").alias("shingles")), "minhash")
+
+
 def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str, percent: int, shingle_words: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``a, b``) of ``nodes`` that share ``percent`` of all their shingles.
 
@@ -94,51 +112,76 @@ def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str
             return pd.Series([], dtype="float64")
         return pd.Series(estimated_share(np.stack(a.to_numpy()).view("<u2"), np.stack(b.to_numpy()).view("<u2"), a_size.to_numpy(np.float64), b_size.to_numpy(np.float64)))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh3_128_digest
-
-        for batch in batches:
-            made = [shingle_set(t, shingle_words) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([xxh3_128_digest(s.tobytes()) for s in made], pa.binary()), pa.array([s.view(np.int64) for s in made], pa.list_(pa.int64()))], names=["content", "shingles"])
-
     of = lambda side: nodes.select(F.col("id").alias(side), F.col("size").alias(f"{side}_size"), F.col("bands").alias(f"{side}_bands"))
     both = pairs.join(of("a"), "a").join(of("b"), "b").where(100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
     likely = staged(both.where(estimate("a_bands", "b_bands", "a_size", "b_size") >= wanted - 6 * sqrt(wanted * (1 - wanted) / BUCKETS)).select("a", "b"), "minhash")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    suspects = staged(nodes.join(ids, "id", "left_semi").select("id", "key", "content"), "minhash")
-    texts = docs.select(F.col(key).cast("long").alias("_key"), F.col(text).cast("string").alias("text")).join(broadcast_if_few(suspects.select("key").distinct()), F.col("_key").eqNullSafe(F.col("key")), "left_semi")
-    made = texts.select("text").mapInArrow(sets, "content binary, shingles array<long>").join(broadcast_if_few(suspects.select("id", "content")), "content")
-    made = staged(made.groupBy("id").agg(F.first("shingles").alias("shingles")), "minhash")
+    ids = likely.select("a").union(likely.select("b")).withColumnRenamed("a", "id").distinct()
+    made = shingle_sets(staged(nodes.join(ids, "id", "left_semi").select("id", "key", "content"), "minhash"), docs, key, text, shingle_words)
     both = likely.join(made.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(made.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
 
-def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of each member of a band's group with the group's most central one.
+def led_groups(members: DataFrame) -> DataFrame:
+    """``leader, id, size``: the documents that share a band with each other, under the most central one.
 
     The most central document is the one whose bands hold the most documents in all: among
-    copies that were changed each in its own way, that is the text closest to all of them.
+    copies that were changed each in its own way, that is the text closest to all of them. All
+    bands of such copies have one leader, so they form one group instead of one per band.
     """
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
     central = F.max(F.struct("weight", (-F.col("id")).alias("k"))).alias("m")
     leaders = members.join(weight, "id").groupBy("band", "value").agg(central).select("band", "value", (-F.col("m.k")).alias("leader"))
-    return members.join(broadcast_if_few(staged(leaders, "minhash")), ["band", "value"]).where("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
-
-
-def _stray_pairs(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs within a band's group that are not connected yet.
-
-    In each group the most common component is set aside; every other document is paired with
-    all that are not in its own component. Groups of one component give nothing.
+    return members.join(broadcast_if_few(staged(leaders, "minhash")), ["band", "value"]).select("leader", "id", "size").distinct()
+
+
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each left set has in common with each right one."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), COLUMNS_AT_ONCE):
+        some, sides = shared[start:start + COLUMNS_AT_ONCE], []
+        for sets in (left, right):
+            every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            at = np.searchsorted(some, every).clip(max=len(some) - 1)
+            held = some[at] == every
+            sides.append(np.zeros((len(sets), len(some)), np.float32))
+            sides[-1][owner[held], at[held]] = 1
+        out += sides[0] @ sides[1].T
+    return out
+
+
+def remaining_links(groups: DataFrame, labels: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str, percent: int, shingle_words: int) -> DataFrame:
+    """Links ``a, b`` between the components of ``groups`` (``leader, id, size``) that ``labels`` leave apart.
+
+    In each group the largest component is set aside; every other document, a stray, is
+    compared with all members. Whole shingle sets are compared block by block, and a pair of
+    blocks gives one link for each two components, so no pair of documents becomes a row.
+    Groups of one component are done and cost nothing.
     """
-    placed = staged(members.join(labels, F.col("id") == F.col("node"), "left").select("band", "value", "id", F.coalesce("component", "id").alias("component")), "minhash")
-    parts = placed.groupBy("band", "value", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("band", "value").agg(F.max(F.struct("n", "component")).alias("m"), F.count("*").alias("parts")).where("parts > 1").select("band", "value", F.col("m.component").alias("main"))
-    held = staged(placed.join(broadcast_if_few(staged(main, "minhash")), ["band", "value"]), "minhash")
-    stray = held.where("component != main").select("band", "value", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    pairs = held.select("band", "value", F.col("id").alias("y"), F.col("component").alias("of_y")).join(stray, ["band", "value"]).where("of_x != of_y")
-    return pairs.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+    placed = staged(groups.join(labels, F.col("id") == F.col("node"), "left").select("leader", "id", F.greatest("size", F.lit(LEAST_SHINGLES)).alias("size"), F.coalesce("component", "id").alias("component")), "minhash")
+    parts = placed.groupBy("leader", "component").agg(F.sum("size").alias("size"))
+    blocks = lambda size: (1 + F.floor(size / BLOCK_SHINGLES)).cast("int")
+    open_groups = (parts.groupBy("leader").agg(F.max(F.struct("size", "component")).alias("m"), F.sum("size").alias("all"), F.count("*").alias("n")).where("n > 1")
+                   .select("leader", F.col("m.component").alias("main"), blocks(F.col("all") - F.col("m.size")).alias("stray_blocks"), blocks(F.col("all")).alias("blocks")))
+    held = placed.join(broadcast_if_few(staged(open_groups, "minhash")), "leader")
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    strays = held.where("component != main").select("leader", own(F.col("stray_blocks")).alias("i"), every("blocks").alias("j"), F.lit(True).alias("stray"), "id", "component")
+    dealt = staged(strays.unionAll(held.select("leader", every("stray_blocks").alias("i"), own(F.col("blocks")).alias("j"), F.lit(False), "id", "component")), "minhash")
+    made = shingle_sets(staged(nodes.join(dealt.select("id").distinct(), "id", "left_semi").select("id", "key", "content"), "minhash"), docs, key, text, shingle_words)
+
+    def compare(table: pd.DataFrame) -> pd.DataFrame:
+        left, right = table[table["stray"]], table[~table["stray"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype=np.int64)
+        common = common_counts(left["shingles"].tolist(), right["shingles"].tolist()).astype(np.int64)
+        total = left["shingles"].map(len).to_numpy()[:, None] + right["shingles"].map(len).to_numpy()[None]
+        of_left, of_right = left["component"].to_numpy(), right["component"].to_numpy()
+        x, y = np.nonzero((100 * common >= percent * (total - common)) & (of_left[:, None] != of_right[None]))
+        return pd.DataFrame({"a": of_left[x], "b": of_right[y]}).drop_duplicates()
+
+    return dealt.join(made, "id").groupBy("leader", "i", "j").applyInPandas(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = SHARED_PERCENT, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -149,8 +192,8 @@ def near_duplicates(docs: DataFrame, percent: int = SHARED_PERCENT, shingle_word
 
     Equal sets are one node, however many documents have them. Nodes whose sketches agree in
     a whole band form a group. Its members are first compared with the most central one, which
-    takes as many comparisons as there are members and ties nearly all copies together; then
-    only documents that are not connected yet are compared with the rest of their groups.
+    takes as many comparisons as there are members and ties most copies together; then only
+    documents that are not connected yet are compared with the rest of their groups.
 
     Texts without words are linked with nothing. Rows that share a key are documents of their
     own. One without a key links like any other but lends its group no key; a group without
@@ -163,12 +206,14 @@ def near_duplicates(docs: DataFrame, percent: int = SHARED_PERCENT, shingle_word
 
     # A set may differ from a linked one only if it is large enough for one more shingle.
     smallest = ceil(percent / (100 - percent)) if percent < 100 else 1 << 62
-    banded = nodes.where(F.col("size") >= smallest).select("id", F.posexplode("bands").alias("band", "value"))
+    banded = nodes.where(F.col("size") >= smallest).select("id", "size", F.posexplode("bands").alias("band", "value"))
     shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1")
     members = staged(banded.join(broadcast_if_few(staged(shared, "minhash")), ["band", "value"]), "minhash")
-    verify = lambda pairs: staged(verified_links(staged(pairs, "minhash"), nodes, docs, key, text, percent, shingle_words), "minhash")
-    links = verify(_leader_pairs(members))
-    more = verify(_stray_pairs(members, connected_components(links)))
+    groups = staged(led_groups(members), "minhash")
+    pairs = groups.where("id != leader").select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+    known = (nodes, docs, key, text, percent, shingle_words)
+    links = staged(verified_links(pairs, *known), "minhash")
+    more = staged(remaining_links(groups, connected_components(links), *known), "minhash")
 
     labels = connected_components(links.unionAll(more))
     copied = broadcast_if_few(classes.where("n > 1").select("content", F.col("node").alias("copy_of")))

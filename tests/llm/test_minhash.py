@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 
-from tablecraft.llm.minhash import BAND, BUCKETS, estimated_share, near_duplicates, registers
+from tablecraft.llm import minhash
+from tablecraft.llm.minhash import BAND, BUCKETS, common_counts, estimated_share, near_duplicates, registers
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -33,7 +35,15 @@ def test_registers_estimate_shares_and_never_miss_all_bands():
             assert share < 0.84 or (a.reshape(BUCKETS // BAND, BAND) == b.reshape(BUCKETS // BAND, BAND)).all(axis=1).any()
 
 
-def test_documents_group_like_all_pairs(spark, no_docs):
+def test_common_counts():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 9000, n, np.uint64)) for n in (1, 5, 3000, 8000, 40, 2500)]
+    assert common_counts(sets[:4], sets[2:]).tolist() == [[len(set(a.tolist()) & set(b.tolist())) for b in sets[2:]] for a in sets[:4]]
+
+
+@pytest.mark.parametrize("block", [1 << 20, 2000])
+def test_documents_group_like_all_pairs(spark, no_docs, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK_SHINGLES", block)
     rng = random.Random(3)
     texts = [*ODD_TEXTS, "One TWO", "one  two", "two one", None]
     for base, size in enumerate([8, 9, 20, 60, 150, 400] * 2):
@@ -41,6 +51,8 @@ def test_documents_group_like_all_pairs(spark, no_docs):
         texts += [changed(rng, words, rng.randrange(1 + size // 15)) for _ in range(9)] + [" ".join(words[: size - 1])]
     words = [f"w{i}" for i in range(300)]  # copies that are linked through the original only
     texts += [" ".join(words), *[changed(rng, words, 7) for _ in range(40)]]
+    far = [changed(rng, words, 9).split() for _ in range(4)]  # too far from the original, but with near copies of their own
+    texts += [changed(rng, f, k) for f in far for k in (0, 1, 2, 3)]
     keys = list(range(len(texts)))
     rng.shuffle(keys)
     sets = [plain_set(t) for t in texts]
