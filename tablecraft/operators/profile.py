@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tablecraft.session import stored
+
 
 def long_values(df: DataFrame, columns: list[str], as_text: bool = True) -> DataFrame:
     """``(column_name, value)`` for every row and listed column; nulls kept."""
@@ -85,19 +87,15 @@ def ranked_values(df: DataFrame, group: list[str], order: list[str], carry: list
     """Adds ``rank0``, the 0-based position of each row within its group in ascending
     ``order``, without gathering a group into one task.
 
-    One distributed sort on ``(group, order)``; each partition's per-group counts and
+    One distributed sort on ``(group, order)``, stored once as the ranks need it twice; each partition's per-group counts and
     first ids form a table of at most partitions × groups rows, whose running sums give
     every partition's offset within each group. Meant for few groups (columns, classes):
     that table is broadcast. A hot group simply spans several sorted partitions.
     """
     carry = [c for c in (carry or []) if c not in group and c not in order]
     v = df.select(*group, *order, *carry)
-    # An explicit partition count keeps adaptive execution from coalescing the two reads
-    # of the sorted data differently; the sampled range bounds are deterministic.
-    n_parts = int(v.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (v.repartitionByRange(n_parts, *group, *order).sortWithinPartitions(*group, *order)
-               .withColumn("_id", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("_part", F.shiftright("_id", 33))
+    ordered = v.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = stored(ordered, "ranks").withColumn("_part", F.shiftright("_id", 33))
     parts = ordered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_id").alias("_first"))
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))

@@ -1,9 +1,9 @@
 """Sample screening and random-forest jobs over a folder holding ``wine_samples``.
 
 The tuned forest is expensive (five repeats of ten folds for three candidates, 500
-trees each), so every fold's score, the refit model and the validation votes are saved in
-a model folder below the shared folder, keyed by the samples' content and the search
-parameters; a stopped search resumes, and the queries that need the model load it from there.
+trees each), so the scores, the refit model and the validation votes are saved in a model
+folder below the shared folder, keyed by the samples' content and the search parameters;
+the queries that need the model load it from there.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from tablecraft.session import new_run_dir, read_table, shared_dir
 # The measurements the model uses: all but the two acidity columns.
 MODEL_FEATURES = [c for c in WINE_MEASURES if c not in ("fixed_acidity", "volatile_acidity")]
 SEED = 2510
-SCORE = "repeat int, fold int, features_per_split int, accuracy double, kappa double"
+#: Tasks that fit the tuned forest to a short table, and rows per task of a long one.
+FIT_TASKS = 4
+ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,6 @@ class ForestSearch:
     n_trees: int = 500
     max_depth: int = classify.DEFAULT_DEPTH
     seed: int = SEED
-    parallelism: int = 8
 
 
 def _samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +107,7 @@ def forest_train_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Raise this when the search itself changes, so that results saved before are not taken.
-SEARCH_VERSION = 2
+SEARCH_VERSION = 3
 
 
 def _model_dir(samples: DataFrame, search: ForestSearch) -> str:
@@ -135,8 +136,7 @@ def tuned_forest(spark: SparkSession, folder: str, search: ForestSearch = Forest
     """Runs (or loads) the repeated cross-validated search, the refit and the votes of
     the validation rows.
 
-    Every fold's score is saved as it ends, so a search that was stopped goes on where it
-    was. If two searches finish together, both results are whole and the first by name counts.
+    If two searches finish together, both results are whole and the first by name counts.
     """
     samples = _samples(spark, folder)
     d = _model_dir(samples, search)
@@ -144,21 +144,15 @@ def tuned_forest(spark: SparkSession, folder: str, search: ForestSearch = Forest
     if not done:
         rows = model_rows(samples).persist(StorageLevel.MEMORY_AND_DISK)
         train = rows.where(F.col("split") == "train")
-        saved = _complete(spark, f"{d}/scores")
-        scores = [r.asDict() for r in spark.read.schema(SCORE).parquet(*saved).collect()] if saved else []
-
-        def save(score: dict) -> None:
-            spark.createDataFrame([score], SCORE).coalesce(1).write.parquet(f"{d}/scores/{uuid.uuid4().hex}")
-
-        results = classify.repeated_cv(train, MODEL_FEATURES, search.candidates, search.repeats, search.folds,
-                                       search.n_trees, search.max_depth, search.seed, search.parallelism, done=scores, save=save)
         # Each attempt writes into its own folder; a row that names it is written last.
         a = f"{d}/attempt-{uuid.uuid4().hex}"
-        classify.summarize_cv(spark, results).write.parquet(f"{a}/cv")
+        scores = classify.repeated_cv(train, MODEL_FEATURES, search.candidates, search.repeats, search.folds, search.n_trees, search.max_depth, search.seed)
+        scores.write.parquet(f"{a}/scores")
+        classify.summarize_cv(spark.read.parquet(f"{a}/scores")).write.parquet(f"{a}/cv")
         best = spark.read.parquet(f"{a}/cv").where("selected").first()["features_per_split"]
-        model = classify.forest_pipeline(MODEL_FEATURES, search.n_trees, best, search.max_depth, search.seed).fit(train.coalesce(1 + train.count() // classify.ROWS_PER_PARTITION))
+        model = classify.forest_pipeline(MODEL_FEATURES, search.n_trees, best, search.max_depth, search.seed).fit(train.repartition(max(FIT_TASKS, train.count() // ROWS_PER_TASK)))
         model.write().save(f"{a}/model")
-        votes = classify.tree_votes(model, rows.where(F.col("split") == "validation"), ["sample_id", "label"])
+        votes = classify.tree_votes(model, classify.saved_nodes(spark, f"{a}/model"), rows.where(F.col("split") == "validation"), ["sample_id", "label"])
         votes.withColumnRenamed("label", "actual").write.parquet(f"{a}/votes")
         spark.createDataFrame([(a, best)], "attempt string, features_per_split int").write.parquet(f"{d}/results/{uuid.uuid4().hex}")
         rows.unpersist()

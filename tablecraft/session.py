@@ -30,3 +30,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tablecraft/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` below the shared folder and reads it back, so that later steps all see the same rows."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
