@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,25 +50,40 @@ def correlation_matrix(samples: DataFrame, features: list[str]) -> DataFrame:
     """Pearson correlation of every ordered feature pair, diagonal included, over rows
     where both are present; null with fewer than two such rows or a constant column.
 
-    Each row emits one ``(pair, x, y)`` per unordered pair, with both values blanked
-    unless both are present, and a single small aggregate per pair reduces them with a
-    map-side partial step: one pass, and a compact generated aggregate.
+    Each batch of rows gives one row per unordered pair: how many rows have both values,
+    their extremes and means, and the sums of squares and products around the means. These
+    merge in any order, so all pairs come from one pass.
     """
     pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
-    cells = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        cells.append(F.struct(F.lit(k).alias("pair"), F.when(both, F.col(a).cast("double")).alias("x"),
-                              F.when(both, F.col(b).cast("double")).alias("y")))
-    lng = samples.select(F.inline(F.array(*cells)))
-    agg = lng.groupBy("pair").agg(
-        F.covar_samp("x", "y").alias("cov"), F.stddev_samp("x").alias("sa"), F.stddev_samp("y").alias("sb"),
-        F.count("x").alias("n_pairs"))
+
+    def moments(batches):
+        left, right = np.triu_indices(len(features))
+        for batch in batches:
+            x = batch.to_numpy(np.float64)
+            held = (~np.isnan(x)).astype(np.float64)
+            both = [held * held[:, [b]] > 0 for b in range(len(features))]
+            low = np.stack([np.where(rows, x, np.inf).min(axis=0, initial=np.inf) for rows in both], axis=1)
+            high = np.stack([np.where(rows, x, -np.inf).max(axis=0, initial=-np.inf) for rows in both], axis=1)
+            x = np.nan_to_num(x)
+            n = held.T @ held
+            around = x.sum(axis=0) / np.maximum(held.sum(axis=0), 1)
+            x = (x - around) * held  # near zero, so that the sums below lose no digits
+            sums, squares, products = x.T @ held, (x * x).T @ held, x.T @ x
+            share = 1 / np.maximum(n, 1)
+            yield pd.DataFrame({"pair": np.arange(len(left), dtype=np.int32), "n": n[left, right].astype(np.int64),
+                                "x": (around[:, None] + sums * share)[left, right], "y": (around[:, None] + sums * share)[right, left],
+                                "xx": (squares - sums * sums * share)[left, right], "yy": (squares - sums * sums * share)[right, left], "xy": (products - sums * sums.T * share)[left, right],
+                                "x_low": low[left, right], "x_high": high[left, right], "y_low": low[right, left], "y_high": high[right, left]})
+
+    parts = samples.select(*[F.col(f).cast("double") for f in features]).mapInPandas(moments, "pair int, n long, x double, y double, xx double, yy double, xy double, x_low double, x_high double, y_low double, y_high double").where("n > 0")
+    n, weighted = F.sum("n"), lambda c: F.sum(F.col("n") * F.col(c))
+    spread = lambda own, a, b: F.sum(own) + F.sum(F.col("n") * F.col(a) * F.col(b)) - weighted(a) * weighted(b) / n
+    agg = parts.groupBy("pair").agg(n.alias("n_pairs"), spread("xx", "x", "x").alias("xx"), spread("yy", "y", "y").alias("yy"), spread("xy", "x", "y").alias("cov"),
+                                    ((F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))).alias("varying"))
     names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
     agg = agg.withColumn("_p", F.element_at(names, F.col("pair") + 1))
-    varying = (F.col("sa") > 0) & (F.col("sb") > 0)
-    r = F.when((F.col("n_pairs") >= 2) & varying,
-               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.col("sa") * F.col("sb")))))
+    r = F.when((F.col("n_pairs") >= 2) & F.col("varying"),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("cov") / (F.sqrt("xx") * F.sqrt("yy")))))
     r = F.when(F.col("_p.a") == F.col("_p.b"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
     one = agg.select(F.col("_p.a").alias("feature_a"), F.col("_p.b").alias("feature_b"), r.alias("r"), "n_pairs")
     mirror = one.where(F.col("feature_a") != F.col("feature_b")).select(

@@ -1,11 +1,8 @@
 """Overlap, scoring and coverage of rectangle layouts on an integer grid.
 
-A tile covers the unit cells ``[x, x+w) × [y, y+h)``. With integer coordinates two tiles
-share positive area exactly when they share a unit cell, and the shared area is the
-number of shared cells. So overlaps come from exploding each tile into its cells and
-joining on ``(layout_id, cx, cy)``: every joined pair is a real overlap, touching edges
-never meet, and the work grows with the overlapping area, not with the square of the
-tiles in a layout.
+A tile covers the unit cells ``[x, x+w) × [y, y+h)``. Tiles overlap only within a layout,
+which is one board of a few tiles, so one shuffle gathers each layout. Its tiles are sorted
+by their left edge, and each is compared with those that begin before it ends.
 """
 
 from __future__ import annotations
@@ -37,16 +34,18 @@ def tile_cells(tiles: DataFrame, clip: int | None = None) -> DataFrame:
 def overlaps(layouts: DataFrame) -> DataFrame:
     """Every pair of overlapping tiles in a layout, ``tile_a < tile_b``, with the shared
     area and both tiles' areas."""
-    tiles = unique_tiles(layouts)
-    cells = tile_cells(tiles)
-    a = cells.select("layout_id", "cx", "cy", F.col("tile").alias("tile_a"))
-    b = cells.select("layout_id", "cx", "cy", F.col("tile").alias("tile_b"))
-    shared = (a.join(b, ["layout_id", "cx", "cy"]).where(F.col("tile_a") < F.col("tile_b"))
-              .groupBy("layout_id", "tile_a", "tile_b").agg(F.count(F.lit(1)).alias("shared_area")))
-    area = tiles.select("layout_id", "tile", (F.col("w").cast("bigint") * F.col("h")).alias("area"))
-    out = (shared.join(area.withColumnsRenamed({"tile": "tile_a", "area": "area_a"}), ["layout_id", "tile_a"])
-                 .join(area.withColumnsRenamed({"tile": "tile_b", "area": "area_b"}), ["layout_id", "tile_b"]))
-    return out.select("layout_id", "tile_a", "tile_b", "shared_area", "area_a", "area_b")
+    tile = F.struct("x", (F.col("x") + F.col("w")).alias("x_end"), "y", (F.col("y") + F.col("h")).alias("y_end"), "tile", (F.col("w").cast("bigint") * F.col("h")).alias("area"))
+    swept = layouts.groupBy("layout_id").agg(F.sort_array(F.collect_set(tile)).alias("tiles")).select("layout_id", "tiles", F.posexplode("tiles").alias("at", "a"))
+    a = F.col("a")
+    later = F.filter(F.slice("tiles", F.col("at") + 2, F.size("tiles")), lambda b: (b["x"] < a["x_end"]) & (b["y"] < a["y_end"]) & (a["y"] < b["y_end"]) & (b["tile"] != a["tile"]))
+    pairs = swept.select("layout_id", "a", F.explode(later).alias("b"))
+    # Tiles are sorted by x, so the shared part begins where the later one does.
+    shared = (F.least("a.x_end", "b.x_end") - F.col("b.x")).cast("bigint") * (F.least("a.y_end", "b.y_end") - F.greatest("a.y", "b.y"))
+    first = F.col("a.tile") < F.col("b.tile")
+    ends = lambda field: (F.when(first, F.col(f"a.{field}")).otherwise(F.col(f"b.{field}")), F.when(first, F.col(f"b.{field}")).otherwise(F.col(f"a.{field}")))
+    (tile_a, tile_b), (area_a, area_b) = ends("tile"), ends("area")
+    return pairs.where("a.x_end > a.x and b.x_end > b.x and a.y_end > a.y and b.y_end > b.y").select(
+        "layout_id", tile_a.alias("tile_a"), tile_b.alias("tile_b"), shared.alias("shared_area"), area_a.alias("area_a"), area_b.alias("area_b"))
 
 
 def layout_scores(layouts: DataFrame) -> DataFrame:

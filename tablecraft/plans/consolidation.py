@@ -154,8 +154,9 @@ def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: Data
             return row[0]
 
         timed(f"{key}_lines_read", read_and_reject)
-        audit.append((f"{key}_lines_rejected", int(counts["rejected"]), 0))
-        LOG.info("stage %s_lines_rejected: %d rows", key, counts["rejected"])
+        shared_ms = audit[-1][2]  # both counts come from one pass and share its time
+        audit.append((f"{key}_lines_rejected", int(counts["rejected"]), shared_ms))
+        LOG.info("stage %s_lines_rejected: %d rows in %d ms", key, counts["rejected"], shared_ms)
         acc = ing.accepted.persist(StorageLevel.MEMORY_AND_DISK)
         accepted[key] = acc
         timed(f"{key}s_accepted", acc.count)

@@ -53,6 +53,11 @@ def alert_states_job(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alert_transitions(_stored(spark, folder))
 
 
+def alert_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert history as episodes with their start, end and peak value."""
+    return alerts.alert_episodes(_stored(spark, folder))
+
+
 def current_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(spark, folder)
     return alerts.current_alerts(alerts.current_states(alerts.alert_transitions(stored), stored))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tablecraft.operators import alerts
 from tablecraft.plans import consolidation, fields, goals, layouts, profiling, readings, wine
 from tests.conftest import assert_same_rows, duck_query
 
@@ -87,3 +88,10 @@ def test_school_profile_sums_the_consolidation(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     sql = f"WITH consolidated AS ({SQL['consolidate_strict'].read_text()}) {consolidation.SCHOOL_PROFILE_SQL}"
     assert_same_rows(consolidation.school_prescribing_profile_job(spark, d), duck_query(d, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_alert_episodes_follow_the_states(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    states, windows = SQL["alert_states"].read_text(), SQL["threshold_rule_windows"].read_text()
+    assert_same_rows(readings.alert_episodes_job(spark, d), duck_query(d, f"WITH transitions AS ({states}), windows AS ({windows}) {alerts.EPISODES_SQL}"))
