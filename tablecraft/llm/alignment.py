@@ -13,9 +13,9 @@ from tablecraft.llm.tables import broadcast_if_few, staged
 from tablecraft.llm.token_files import WordEncoder
 from tablecraft.session import read_table
 
-#: Words and windows that a task remembers before it starts afresh, texts that it aligns at once, and pairs of ids that are shipped to every task.
+#: Words after which a task starts afresh, windows after which it keeps only those it has met again, texts that it aligns at once, and pairs of ids that are shipped to every task.
 REMEMBERED_WORDS = 300_000
-REMEMBERED_WINDOWS = 200_000
+REMEMBERED_WINDOWS = 120_000
 TEXTS_AT_ONCE = 128
 COUNTED_PAIRS = 4_000_000
 
@@ -47,32 +47,37 @@ class TokenAligner:
         self.bytes_b = [bytes([int(p.id_to_piece(i)[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i) else p.id_to_piece(i).replace("▁", " ").encode() for i in range(p.get_piece_size())]
         self.sizes_a, self.sizes_b = (np.array([len(b) for b in table]) for table in (self.bytes_a, self.bytes_b))
         self.spaced_a, self.spaced_b = (np.array([b[:1] == b" " for b in table]) for table in (self.bytes_a, self.bytes_b))
-        self.forget()
+        self.names = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.windows: dict[tuple[bytes, bytes], tuple[str, int, np.ndarray, bytes | None]] = {}
+        self.older: dict[tuple[bytes, bytes], tuple[str, int, np.ndarray, bytes | None]] = {}
 
-    def forget(self) -> None:
-        self.windows: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
-        self.n_groups: list[int] = []
-        self.links: list[np.ndarray] = []
+    def align_window(self, a: list[int], b: list[int]) -> tuple[str, int, np.ndarray, bytes | None]:
+        """Aligns the ids of one window, whose tokens cover equally many bytes.
 
-    def align_window(self, a: list[int], b: list[int]) -> tuple[str, int, np.ndarray]:
-        """The groups of one window as text, their number, and its links as ``a * 2**32 + b``, one per overlapping pair."""
+        Returns its groups as text, their number, its links as ``a * 2**32 + b``, one per
+        overlapping pair, and its bytes, or none if the tokens of both kinds differ in them.
+        """
+        names, bytes_a, bytes_b = self.names, [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        body = b"".join(bytes_a)
+        same = body if body == b"".join(bytes_b) else None
         groups, links = [], []
         i = j = first_a = first_b = 0
-        end_a, end_b = len(self.bytes_a[a[0]]), len(self.bytes_b[b[0]])
+        end_a, end_b = len(bytes_a[0]), len(bytes_b[0])
         while True:
             links.append((a[i] << 32) + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
+            if end_a == end_b:
+                i, j = i + 1, j + 1
+                groups.append(",".join([names[k] for k in a[first_a:i]]) + "|" + ",".join([names[k] for k in b[first_b:j]]))
                 if i == len(a):
-                    return ";".join(groups), len(groups), np.array(links)
-            if step_a:
-                end_a += len(self.bytes_a[a[i]])
-            if step_b:
-                end_b += len(self.bytes_b[b[j]])
+                    return ";".join(groups), len(groups), np.array(links), same
+                first_a, first_b = i, j
+                end_a, end_b = end_a + len(bytes_a[i]), end_b + len(bytes_b[j])
+            elif end_a < end_b:
+                i += 1
+                end_a += len(bytes_a[i])
+            else:
+                j += 1
+                end_b += len(bytes_b[j])
 
     def __call__(self, texts: list[str | None]) -> dict[str, list]:
         """Columns ``n_a, n_b, n_groups, n_links, groups, pairs, times`` with one entry per text.
@@ -82,45 +87,38 @@ class TokenAligner:
         ids into windows, which repeat from text to text, so most are only looked up.
         """
         n = len(texts)
-        bodies = list(self.encode_bytes([" " + t if t else "" for t in texts]))
-        pieces = self.pieces.encode([t or "" for t in texts], num_threads=1)
-        whole = []
-        for k, text in enumerate(texts):
-            if text:
-                wanted = b" " + text.encode("utf-8", "replace")
-                if b"".join([self.bytes_a[i] for i in np.frombuffer(bodies[k], "<u4").tolist()]) == wanted == b"".join([self.bytes_b[i] for i in pieces[k]]):
-                    whole.append(k)
+        bodies = [np.frombuffer(ids, "<u4") for ids in self.encode_bytes([" " + t if t else "" for t in texts])]
+        pieces = [np.array(ids, "<u4") for ids in self.pieces.encode([t or "" for t in texts], num_threads=1)]
+        wanted = [b" " + t.encode("utf-8", "replace") if t else b"" for t in texts]
+        whole = [k for k, body in enumerate(wanted) if body and self.sizes_a[bodies[k]].sum() == len(body) == self.sizes_b[pieces[k]].sum()]
         out = {"n_a": [0] * n, "n_b": [0] * n, "n_groups": [0] * n, "n_links": [0] * n, "groups": [""] * n, "pairs": [[]] * n, "times": [[]] * n}
         if not whole:
             return out
-        body_a = b"".join([bodies[k] for k in whole])
-        a, b = np.frombuffer(body_a, "<u4"), np.concatenate([np.asarray(pieces[k], "<u4") for k in whole])
-        body_b = b.tobytes()
+        a, b = np.concatenate([bodies[k] for k in whole]), np.concatenate([pieces[k] for k in whole])
+        body_a, body_b = a.tobytes(), b.tobytes()
         start_a, start_b = (np.cumsum(s) - s for s in (self.sizes_a[a], self.sizes_b[b]))
         at_a, at_b = np.flatnonzero(self.spaced_a[a]), np.flatnonzero(self.spaced_b[b])
         _, in_a, in_b = np.intersect1d(start_a[at_a], start_b[at_b], assume_unique=True, return_indices=True)
         anchors_a, anchors_b = at_a[in_a], at_b[in_b]
         cuts_a, cuts_b = [*(4 * anchors_a).tolist(), len(body_a)], [*(4 * anchors_b).tolist(), len(body_b)]
         if len(self.windows) > REMEMBERED_WINDOWS:
-            self.forget()
-        windows, found = self.windows, []
-        for w in range(len(anchors_a)):
-            key = (body_a[cuts_a[w]:cuts_a[w + 1]], body_b[cuts_b[w]:cuts_b[w + 1]])
-            at = windows.get(key)
-            if at is None:
-                at = windows[key] = len(self.groups)
-                groups, n_groups, links = self.align_window(*(np.frombuffer(ids, "<u4").tolist() for ids in key))
-                self.groups.append(groups)
-                self.n_groups.append(n_groups)
-                self.links.append(links)
-            found.append(at)
-        first_token = np.cumsum([0, *(len(bodies[k]) // 4 for k in whole)])
+            self.windows, self.older = {}, self.windows
+        windows, older, found = self.windows, self.older, []
+        for a0, a1, b0, b1 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
+            key = (body_a[a0:a1], body_b[b0:b1])
+            window = windows.get(key)
+            if window is None:
+                window = windows[key] = older.get(key) or self.align_window(*(np.frombuffer(ids, "<u4").tolist() for ids in key))
+            found.append(window)
+        first_token = np.cumsum([0, *(len(bodies[k]) for k in whole)])
         first_window = np.searchsorted(anchors_a, first_token).tolist()
         for k, lo, hi in zip(whole, first_window, first_window[1:]):
-            own = found[lo:hi]
-            pairs, times = np.unique(np.concatenate([self.links[w] for w in own]), return_counts=True)
-            out["n_a"][k], out["n_b"][k], out["n_groups"][k], out["n_links"][k] = len(bodies[k]) // 4, len(pieces[k]), sum([self.n_groups[w] for w in own]), int(times.sum())
-            out["groups"][k], out["pairs"][k], out["times"][k] = ";".join([self.groups[w] for w in own]), pairs, times
+            groups, counts, links, spelled = zip(*found[lo:hi])
+            if None in spelled or b"".join(spelled) != wanted[k]:
+                continue
+            pairs, times = np.unique(np.concatenate(links), return_counts=True)
+            out["n_a"][k], out["n_b"][k], out["n_groups"][k], out["n_links"][k] = len(bodies[k]), len(pieces[k]), sum(counts), int(times.sum())
+            out["groups"][k], out["pairs"][k], out["times"][k] = ";".join(groups), pairs, times
         return out
 
 
