@@ -45,19 +45,19 @@ def trim_c0(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_C0, "")
 
 
-def clean_field(c: Column) -> Column:
+def clean_field(c: Column, keep_commas: bool = False) -> Column:
     """Trim; if the result is wrapped in double quotes, unwrap it, turn commas into
-    semicolons and trim again. Inner doubled quotes stay as they are."""
+    semicolons (unless ``keep_commas``) and trim again. Inner doubled quotes stay as they are."""
     t = trim_c0(c)
     wrapped = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
     body = t.substr(F.lit(2), F.length(t) - F.lit(2))
-    return F.when(wrapped, trim_c0(F.translate(body, ",", ";"))).otherwise(t)
+    return F.when(wrapped, trim_c0(body if keep_commas else F.translate(body, ",", ";"))).otherwise(t)
 
 
 def clean_fields(fields: Column | str) -> Column:
     """Apply :func:`clean_field` to every element of an array of fields."""
     fields = F.col(fields) if isinstance(fields, str) else fields
-    return F.transform(fields, clean_field)
+    return F.transform(fields, lambda f: clean_field(f))
 
 
 def field_at(fields: Column, position: int) -> Column:

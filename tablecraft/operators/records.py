@@ -60,6 +60,8 @@ class RecordSpec:
     # the guard, accepts exactly the lines that ``pattern`` accepts.
     fast_pattern: str | None = None
     report_repeats: bool = True
+    # Commas inside quoted fields stay commas instead of becoming semicolons.
+    keep_commas: bool = False
     extra: dict = field(default_factory=dict)
 
     @property
@@ -191,9 +193,9 @@ def valid_records(tagged: DataFrame, spec: RecordSpec, with_key_label: bool = Fa
     fields = F.col("fields")
     cols = [F.col("source"), F.col("line_no")]
     for f in spec.fields:
-        cols.append(_typed(clean_field(field_at(fields, f.position)), f.kind).alias(f.name))
+        cols.append(_typed(clean_field(field_at(fields, f.position), spec.keep_commas), f.kind).alias(f.name))
     if with_key_label:
-        parts = [clean_field(field_at(fields, f.position)) for f in spec.key_fields]
+        parts = [clean_field(field_at(fields, f.position), spec.keep_commas) for f in spec.key_fields]
         cols.append(composite_key(*parts).alias("key_label"))
     return tagged.where(F.col("valid")).select(*cols)
 

@@ -15,16 +15,19 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.fields import composite_key
 from tablecraft.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, lookup_join
 from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, Ingested, ingest
 from tablecraft.sources.delimited import read_delimited
+from tablecraft.sources.lines import check_text_inputs, read_text_inputs
 from tablecraft.sources.sinks import source_file_name, write_csv, write_named_text, write_named_texts
 
 LOG = logging.getLogger("tablecraft.consolidation")
@@ -65,8 +68,9 @@ class StrictInputs:
     prescriptions: Ingested
 
 
-def ingest_all(drug_lines: DataFrame, physician_lines: DataFrame, prescription_lines: DataFrame) -> StrictInputs:
-    return StrictInputs(ingest(drug_lines, DRUGS), ingest(physician_lines, PHYSICIANS), ingest(prescription_lines, PRESCRIPTIONS))
+def ingest_all(drug_lines: DataFrame, physician_lines: DataFrame, prescription_lines: DataFrame, keep_commas: bool = False) -> StrictInputs:
+    specs = [replace(s, keep_commas=keep_commas) for s in (DRUGS, PHYSICIANS, PRESCRIPTIONS)]
+    return StrictInputs(*map(ingest, (drug_lines, physician_lines, prescription_lines), specs))
 
 
 def consolidate_strict(drug_lines: DataFrame, physician_lines: DataFrame, prescription_lines: DataFrame,
@@ -91,9 +95,18 @@ def duplicate_keys(drug_lines: DataFrame, prescription_lines: DataFrame) -> Data
 HEADER = ",".join(OUTPUT_COLUMNS)
 
 
-def to_text_lines(consolidated: DataFrame) -> DataFrame:
-    """Unquoted CSV lines of the consolidated rows; a null becomes empty text."""
-    return consolidated.select(composite_key(*[F.col(c).cast("string") for c in OUTPUT_COLUMNS]).alias("line"))
+def to_text_lines(consolidated: DataFrame, quote_commas: bool = False) -> DataFrame:
+    """CSV lines of the consolidated rows; a null becomes empty text.
+
+    Values are unquoted, but for those that hold a comma if ``quote_commas`` is set; their
+    inner quotes are doubled.
+    """
+    def value(name: str) -> Column:
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(F.contains(text, F.lit(",")), quoted).otherwise(text) if quote_commas else text
+
+    return consolidated.select(composite_key(*[value(c) for c in OUTPUT_COLUMNS]).alias("line"))
 
 
 def quarantine_rows(ins: StrictInputs) -> DataFrame:
@@ -126,13 +139,15 @@ class StrictRun:
 
 def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: DataFrame, prescription_lines: DataFrame,
                out_dir: str, export_name: str = "consolidated.csv",
-               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> StrictRun:
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, keep_commas: bool = False) -> StrictRun:
     """The whole strict job: side files, the named export and an audit of every stage.
 
+    With ``keep_commas``, commas inside quoted fields stay, and exported values that hold one are quoted.
+
     Parsed lines are persisted once per input because four outputs read them (rejects,
     repeats, counts and the join). The export replaces any earlier file of that name.
     """
-    ins = ingest_all(drug_lines, physician_lines, prescription_lines)
+    ins = ingest_all(drug_lines, physician_lines, prescription_lines, keep_commas)
     audit: list[tuple[str, int, int]] = []
 
     def timed(stage: str, fn):
@@ -172,7 +187,7 @@ def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: Data
     export_path = f"{out_dir}/{export_name}"
 
     def export():
-        write_named_text(to_text_lines(result), export_path, header=HEADER)
+        write_named_text(to_text_lines(result, keep_commas), export_path, header=HEADER)
         return result.count()
 
     timed("consolidated", export)
@@ -184,6 +199,35 @@ def run_strict(spark: SparkSession, drug_lines: DataFrame, physician_lines: Data
     return StrictRun(result, audit_df, export_path, side_files)
 
 
+#: The file that names the newest complete run of ``consolidate_files`` in an output folder.
+CURRENT = "current.txt"
+
+
+def consolidate_files(spark: SparkSession, drugs: Sequence[str], physicians: Sequence[str], prescriptions: Sequence[str], out_dir: str) -> StrictRun:
+    """The whole strict job from named text files or web addresses.
+
+    Every input is checked before anything is written. The first line of each file is its
+    header and takes no part, though the next line is still line 2. Commas inside quoted
+    names stay, so a drug file's ``"AB, C"`` joins a prescription file's bare ``AB, C``.
+
+    Each run writes into a folder of its own below ``out_dir``; only when all its outputs are
+    there does the file ``current.txt`` name that folder, in one rename. Readers that follow
+    it (``current_run``) see the outputs of one run and never side files of an earlier one.
+    """
+    inputs = (drugs, physicians, prescriptions)
+    check_text_inputs(spark, [path for paths in inputs for path in paths])
+    lines = [read_text_inputs(spark, paths).where("line_no > 1") for paths in inputs]
+    name = f"run-{uuid.uuid4().hex}"
+    run = run_strict(spark, *lines, out_dir=f"{out_dir}/{name}", keep_commas=True)
+    write_named_text(spark.createDataFrame([(name,)], "line string"), f"{out_dir}/{CURRENT}")
+    return run
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str:
+    """The folder with the outputs of the newest complete run below ``out_dir``."""
+    return f"{out_dir}/{spark.read.text(f'{out_dir}/{CURRENT}').first()['value']}"
+
+
 # Header names of the fields that lenient consolidation uses, as written in the files.
 LENIENT_DRUG_COLUMNS = {
     "Drug Name": "drug_simple_name",

@@ -131,3 +131,27 @@ def read_url_lines(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     check_addresses(urls)
     spark.dataSource.register(UrlLines)
     return spark.read.format(UrlLines.name()).option("urls", json.dumps(list(urls))).load()
+
+
+def _is_web(path: str) -> bool:
+    return urllib.parse.urlparse(path).scheme in ("http", "https", "ftp")
+
+
+def check_text_inputs(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Fails, naming the first input that cannot be opened: a web address or a file in any store that Spark reads."""
+    check_addresses([p for p in paths if _is_web(p)])
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        if not _is_web(p):
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            try:
+                path.getFileSystem(conf).open(path).close()
+            except Exception as exc:
+                raise RuntimeError(f"input cannot be read: {p}") from exc
+
+
+def read_text_inputs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``(source, line_no, line)`` of files and web addresses together."""
+    web, files = [p for p in paths if _is_web(p)], [p for p in paths if not _is_web(p)]
+    tables = ([read_numbered_lines(spark, files)] if files else []) + ([read_url_lines(spark, web)] if web else [])
+    return tables[0] if len(tables) == 1 else tables[0].unionByName(tables[1])

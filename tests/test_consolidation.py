@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablecraft.plans.consolidation import consolidate_lenient, consolidate_strict, run_strict
+from tablecraft.plans.consolidation import consolidate_files, consolidate_lenient, consolidate_strict, current_run, run_strict
 
 BOM = "﻿"
 DRUG_HEADER = (BOM + "Drug Name,Generic Name,a,b,c,d,e,f,g,h,i,j,k,l,m, Opioid Drug Flag , Long-Acting Opioid Drug Flag ,"
@@ -111,3 +112,36 @@ def test_lenient_keeps_wide_rows_and_blank_first_names(spark, scratch):
     assert keys.count((1000000001, "DELTA", "DELTA")) == 2
     assert (1000000002, "OMEGA", "OMEGA") not in keys
     assert out.where(F.col("drug_simple_name") == "ALPHAZOL").count() == 1
+
+
+def test_files_keep_commas_in_names(spark, scratch):
+    drugs = [DRUG_HEADER, f'"AB, C","AB, ""C""",{FILL13},Y,N,N,N', f"AB; C,AB; C,{FILL13},N,N,N,N"]
+    prescriptions = [RX_HEADER, rx("1000000001", "ANA", "AB, C", 'AB, ""C""', "17", "27"), rx("1000000002", "RUI", "AB; C", "AB; C", "", "12"), "not a record"]
+    paths = []
+    for name, lines in (("drugs.csv", drugs), ("physicians.csv", PHYSICIANS), ("prescriptions.txt", prescriptions)):
+        paths.append([f"file://{scratch}/{name}"])
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines))
+    run = consolidate_files(spark, *paths, f"file:{scratch}/out")
+    assert sorted(tuple(r)[:6] for r in run.result.collect()) == [
+        (1000000001, "AB, C", 'AB, ""C""', 17, 27, "NORTH SCHOOL"), (1000000002, "AB; C", "AB; C", None, 12, "WEST, SCHOOL")]
+    first = current_run(spark, f"file:{scratch}/out")
+    back = spark.read.option("header", True).option("escape", '"').csv(f"{first}/consolidated.csv")
+    assert {(r["drug_generic_name"], r["medical_school"]) for r in back.collect()} == {('AB, ""C""', "NORTH SCHOOL"), ("AB; C", "WEST, SCHOOL")}
+    assert spark.read.text(f"{first}/prescriptions.txt.error").collect()[0][0] == "Invalid record [not a record] at line 4"
+
+    # Without the bad line, the next run has no side files at all.
+    with open(os.path.join(scratch, "prescriptions.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(prescriptions[:-1]))
+    consolidate_files(spark, *paths, f"file:{scratch}/out")
+    second = current_run(spark, f"file:{scratch}/out")
+    assert second != first and {n for n in os.listdir(second.removeprefix("file:")) if not n.startswith(".")} == {"consolidated.csv", "audit.csv"}
+
+
+def test_files_are_checked_before_anything_is_written(spark, scratch):
+    with open(os.path.join(scratch, "there.csv"), "w", encoding="utf-8") as f:
+        f.write(DRUG_HEADER)
+    there = [f"file://{scratch}/there.csv"]
+    with pytest.raises(RuntimeError, match="missing.txt"):
+        consolidate_files(spark, there, there, [f"file://{scratch}/missing.txt"], f"file:{scratch}/out")
+    assert os.listdir(scratch) == ["there.csv"]
