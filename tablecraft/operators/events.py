@@ -235,3 +235,21 @@ def schedule_coverage(goals: DataFrame, schedule: DataFrame) -> DataFrame:
     listed = lambda condition: F.sort_array(F.collect_list(F.when(condition, F.col("round").cast("int"))))
     out = rounds.groupBy(*CLUB_SEASON).agg(listed(~F.col("planned")).alias("missing_rounds"), listed(F.col("late")).alias("misdated_rounds"))
     return out.where((F.size("missing_rounds") > 0) | (F.size("misdated_rounds") > 0))
+
+
+def goal_impact(goals: DataFrame) -> DataFrame:
+    """Per scorer, how much the goals for the club mattered.
+
+    ``first_goals`` opened the scoring, ``equalisers`` made the score level, ``lead_goals``
+    were scored at a level score, and ``winning_goals`` are the last of those in matches that
+    the club won. Goals fall in ``event_id`` order, whatever their minute says.
+    """
+    one = unique_goals(goals, MATCH + ["scoring_team", "scorer"]).withColumn("ours", F.coalesce(is_for(), F.lit(False)))
+    match = Window.partitionBy(*MATCH)
+    before = match.orderBy("event_id").rowsBetween(Window.unboundedPreceding, -1)
+    lead = F.sum(F.when(F.col("ours"), 1).otherwise(-1))
+    scored = one.withColumns({"earlier": F.count(F.lit(1)).over(before), "lead": F.coalesce(lead.over(before), F.lit(0)), "final": lead.over(match)})
+    scored = scored.withColumn("winner", F.max(F.when(F.col("ours") & (F.col("lead") == 0) & (F.col("final") > 0), F.col("event_id"))).over(match))
+    return scored.where("ours").groupBy(*CLUB_SEASON, "scorer").agg(
+        F.count(F.lit(1)).alias("goals"), F.count_if(F.col("earlier") == 0).alias("first_goals"), F.count_if(F.col("lead") == -1).alias("equalisers"),
+        F.count_if(F.col("lead") == 0).alias("lead_goals"), F.count_if(F.col("event_id") == F.col("winner")).alias("winning_goals"))

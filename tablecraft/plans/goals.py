@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.operators import events
+from tablecraft.plans.stages import StageTables
 from tablecraft.session import new_run_dir, read_table
 
 
@@ -88,31 +89,33 @@ def typed_goals(goals: DataFrame) -> DataFrame:
     })
 
 
-def season_report(spark: SparkSession, goals: DataFrame, schedule: DataFrame, out_dir: str) -> DataFrame:
-    """Writes every season table below ``out_dir`` and returns the club-season summary."""
+def season_report(goals: DataFrame, schedule: DataFrame, stages: StageTables) -> DataFrame:
+    """Writes every season table as a stage and returns the club-season summary."""
     goals = typed_goals(goals).persist(StorageLevel.MEMORY_AND_DISK)
     results = events.season_results(goals, schedule).persist(StorageLevel.MEMORY_AND_DISK)
-    outputs = {
-        "season_results": results,
-        "running_points": events.running_points(results),
-        "result_streaks": events.streaks(results),
-        "top_scorers": events.top_scorers(goals),
-        "top_assisters": events.top_assisters(goals),
-        "scorer_assist_pairs": events.scorer_assist_pairs(goals),
-        "goal_minute_histogram": events.goal_minute_histogram(goals),
-    }
-    for name, df in outputs.items():
-        df.write.parquet(f"{out_dir}/{name}")
-    summary = events.season_summary(spark.read.parquet(f"{out_dir}/season_results"), goals)
-    summary.write.parquet(f"{out_dir}/season_summary")
+    written = stages.write("season_results", lambda: results)
+    stages.write("running_points", lambda: events.running_points(results))
+    stages.write("result_streaks", lambda: events.streaks(results))
+    stages.write("top_scorers", lambda: events.top_scorers(goals))
+    stages.write("top_assisters", lambda: events.top_assisters(goals))
+    stages.write("scorer_assist_pairs", lambda: events.scorer_assist_pairs(goals))
+    stages.write("goal_minute_histogram", lambda: events.goal_minute_histogram(goals))
+    summary = stages.write("season_report", lambda: events.season_summary(written, goals))
     goals.unpersist()
     results.unpersist()
-    return spark.read.parquet(f"{out_dir}/season_summary")
+    return summary
+
+
+def run_season_report(spark: SparkSession, folder: str, stages: StageTables) -> DataFrame:
+    return season_report(_goals(spark, folder), read_table(spark, folder, "match_schedule"), stages)
 
 
 def season_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return season_report(spark, _goals(spark, folder), read_table(spark, folder, "match_schedule"),
-                         new_run_dir(spark, "season_report"))
+    return run_season_report(spark, folder, StageTables(spark, new_run_dir(spark, "season_report")))
+
+
+def goal_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return events.goal_impact(_goals(spark, folder))
 
 
 def match_log_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ with the orphan key list written beside it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tablecraft.functions.fields import clean_field, field_at, split_fields
 from tablecraft.operators import profile
 from tablecraft.operators.records import DRUGS, PHYSICIANS, PRESCRIPTIONS, RecordSpec, ingest, tag_lines
 from tablecraft.plans.consolidation import DRUG_KEY, individuals
+from tablecraft.plans.stages import StageTables
 from tablecraft.session import new_run_dir, read_table
 
 PROJECT_TABLES = ["drug_lines", "physician_lines", "prescription_lines", "goal_events", "match_schedule",
@@ -116,8 +119,8 @@ def head_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return profile.head_rows(read_table(spark, folder, "wine_samples"), "sample_id", 6)
 
 
-def input_profile(spark: SparkSession, drug_lines: DataFrame, physician_lines: DataFrame, prescription_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The long report ``(table_name, check, value)`` and the orphan key list."""
+def input_profile(spark: SparkSession, drug_lines: DataFrame, physician_lines: DataFrame, prescription_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rejected lines, the orphan key list and the long report ``(table_name, check, value)``."""
     rows = []
     ingested = {}
     for table, lines, spec in (("drug_lines", drug_lines, DRUGS), ("physician_lines", physician_lines, PHYSICIANS),
@@ -153,12 +156,17 @@ def input_profile(spark: SparkSession, drug_lines: DataFrame, physician_lines: D
         # A kind without orphans still reports a zero.
         zero = spark.createDataFrame([("prescription_lines", check, 0)], "table_name string, check string, value bigint")
         report = report.unionByName(zero.unionByName(kind_rows).groupBy("table_name", "check").agg(F.sum("value").alias("value")))
-    return report.select("table_name", "check", F.col("value").cast("bigint")), orphan_list
+    rejected = reduce(DataFrame.unionByName, [ing.rejected for ing in ingested.values()])
+    return rejected, orphan_list, report.select("table_name", "check", F.col("value").cast("bigint"))
+
+
+def run_input_profile(spark: SparkSession, folder: str, stages: StageTables) -> DataFrame:
+    """Writes the rejected lines, the orphan keys and the report, and returns the report."""
+    rejected, orphan_list, report = input_profile(spark, *[read_table(spark, folder, t) for t in ("drug_lines", "physician_lines", "prescription_lines")])
+    stages.write("rejected_lines", lambda: rejected)
+    stages.write("orphan_keys", lambda: orphan_list)
+    return stages.write("input_profile_report", lambda: report)
 
 
 def input_profile_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    out_dir = new_run_dir(spark, "input_profile_report")
-    report, orphan_list = input_profile(spark, *[read_table(spark, folder, t) for t in ("drug_lines", "physician_lines", "prescription_lines")])
-    orphan_list.write.parquet(f"{out_dir}/orphan_keys")
-    report.write.parquet(f"{out_dir}/report")
-    return spark.read.parquet(f"{out_dir}/report")
+    return run_input_profile(spark, folder, StageTables(spark, new_run_dir(spark, "input_profile_report")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.operators import classify, features
 from tablecraft.plans.profiling import WINE_MEASURES, WINE_NUMERIC
+from tablecraft.plans.stages import StageTables
 from tablecraft.session import new_run_dir, read_table, shared_dir
 
 # The measurements the model uses: all but the two acidity columns.
@@ -107,7 +109,7 @@ def forest_train_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Raise this when the search itself changes, so that results saved before are not taken.
-SEARCH_VERSION = 3
+SEARCH_VERSION = 4
 
 
 def _model_dir(samples: DataFrame, search: ForestSearch) -> str:
@@ -130,6 +132,8 @@ class TunedForest:
     cv: DataFrame
     votes: DataFrame
     labels: list[str]
+    tune_ms: int  # what the search and the refit with its votes took when they ran
+    predict_ms: int
 
 
 def tuned_forest(spark: SparkSession, folder: str, search: ForestSearch = ForestSearch()) -> TunedForest:
@@ -146,20 +150,24 @@ def tuned_forest(spark: SparkSession, folder: str, search: ForestSearch = Forest
         train = rows.where(F.col("split") == "train")
         # Each attempt writes into its own folder; a row that names it is written last.
         a = f"{d}/attempt-{uuid.uuid4().hex}"
+        start = time.monotonic()
         scores = classify.repeated_cv(train, MODEL_FEATURES, search.candidates, search.repeats, search.folds, search.n_trees, search.max_depth, search.seed)
         scores.write.parquet(f"{a}/scores")
         classify.summarize_cv(spark.read.parquet(f"{a}/scores")).write.parquet(f"{a}/cv")
         best = spark.read.parquet(f"{a}/cv").where("selected").first()["features_per_split"]
+        tuned = time.monotonic()
         model = classify.forest_pipeline(MODEL_FEATURES, search.n_trees, best, search.max_depth, search.seed).fit(train.repartition(max(FIT_TASKS, train.count() // ROWS_PER_TASK)))
         model.write().save(f"{a}/model")
         votes = classify.tree_votes(model, classify.saved_nodes(spark, f"{a}/model"), rows.where(F.col("split") == "validation"), ["sample_id", "label"])
         votes.withColumnRenamed("label", "actual").write.parquet(f"{a}/votes")
-        spark.createDataFrame([(a, best)], "attempt string, features_per_split int").write.parquet(f"{d}/results/{uuid.uuid4().hex}")
+        times = [int(1000 * t) for t in (tuned - start, time.monotonic() - tuned)]
+        spark.createDataFrame([(a, best, *times)], "attempt string, features_per_split int, tune_ms bigint, predict_ms bigint").write.parquet(f"{d}/results/{uuid.uuid4().hex}")
         rows.unpersist()
         done = _complete(spark, f"{d}/results")
-    a = spark.read.parquet(done[0]).first()["attempt"]
+    saved = spark.read.parquet(done[0]).first()
+    a = saved["attempt"]
     model = PipelineModel.load(f"{a}/model")
-    return TunedForest(model, spark.read.parquet(f"{a}/cv"), spark.read.parquet(f"{a}/votes"), classify.class_labels(model))
+    return TunedForest(model, spark.read.parquet(f"{a}/cv"), spark.read.parquet(f"{a}/votes"), classify.class_labels(model), saved["tune_ms"], saved["predict_ms"])
 
 
 def repeated_cv_tune_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,24 +209,23 @@ def forest_error_curve_job(spark: SparkSession, folder: str) -> DataFrame:
     return classify.error_curve(tf.votes, tf.labels)
 
 
-def wine_forest_model(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+def run_forest_model(spark: SparkSession, folder: str, stages: StageTables) -> DataFrame:
     """The whole modelling job: screening reports, split, standardization, tuning and
-    refit, validation predictions, confusion matrix and metrics, all written below
-    ``out_dir``; returns the metrics."""
+    refit, validation predictions, confusion matrix and metrics, each written as a stage;
+    returns the metrics."""
     s = _samples(spark, folder)
-    encode_label_job(spark, folder).write.parquet(f"{out_dir}/labels")
-    features.near_zero_variance(s, WINE_NUMERIC).write.parquet(f"{out_dir}/near_zero_variance")
-    high_correlation_pairs_job(spark, folder).write.parquet(f"{out_dir}/high_correlation_pairs")
-    split_of(s).write.parquet(f"{out_dir}/split")
-    features.standardize(s, spark.read.parquet(f"{out_dir}/split"), MODEL_FEATURES).write.parquet(f"{out_dir}/standardized")
+    labels = stages.write("encode_label", lambda: encode_label_job(spark, folder))
+    stages.write("near_zero_variance", lambda: features.near_zero_variance(s, WINE_NUMERIC))
+    stages.write("high_correlation_pairs", lambda: high_correlation_pairs_job(spark, folder))
+    split = stages.write("stratified_split", lambda: split_of(s))
+    stages.write("standardize_features", lambda: features.standardize(s, split, MODEL_FEATURES))
     tf, pred = _predictions(spark, folder)
-    tf.model.write().save(f"{out_dir}/model")
-    pred.write.parquet(f"{out_dir}/predictions")
-    cm = classify.confusion_matrix(spark.read.parquet(f"{out_dir}/predictions"), spark.read.parquet(f"{out_dir}/labels").select("label").distinct())
-    cm.write.parquet(f"{out_dir}/confusion_matrix")
-    classify.classification_metrics(spark.read.parquet(f"{out_dir}/confusion_matrix")).write.parquet(f"{out_dir}/metrics")
-    return spark.read.parquet(f"{out_dir}/metrics")
+    stages.write("repeated_cv_tune", lambda: tf.cv, tf.tune_ms)
+    tf.model.write().save(f"{stages.out_dir}/model")
+    predicted = stages.write("forest_predict", lambda: pred, tf.predict_ms)
+    matrix = stages.write("confusion_matrix", lambda: classify.confusion_matrix(predicted, labels.select("label").distinct()))
+    return stages.write("classification_metrics", lambda: classify.classification_metrics(matrix))
 
 
 def wine_forest_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    return wine_forest_model(spark, folder, new_run_dir(spark, "wine_forest_model"))
+    return run_forest_model(spark, folder, StageTables(spark, new_run_dir(spark, "wine_forest_model")))

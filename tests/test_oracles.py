@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import duckdb
 import pytest
 
 from tablecraft.operators import alerts
-from tablecraft.plans import consolidation, fields, goals, layouts, profiling, readings, wine
+from tablecraft.operators.records import ingest
+from tablecraft.plans import consolidation, fields, goals, layouts, prescribers, profiling, readings, wine
 from tests.conftest import assert_same_rows, duck_query
 
 JOBS = {
@@ -34,6 +36,7 @@ JOBS = {
     "penalty_goals": goals.penalty_goals_job,
     "added_time_goals": goals.added_time_goals_job,
     "season_report": goals.season_report_job,
+    "goal_impact": goals.goal_impact_job,
     "latest_reading": readings.latest_reading_job,
     "latest_day_range": readings.latest_day_range_job,
     "readings_in_range": readings.readings_in_range_job,
@@ -95,3 +98,13 @@ def test_alert_episodes_follow_the_states(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     states, windows = SQL["alert_states"].read_text(), SQL["threshold_rule_windows"].read_text()
     assert_same_rows(readings.alert_episodes_job(spark, d), duck_query(d, f"WITH transitions AS ({states}), windows AS ({windows}) {alerts.EPISODES_SQL}"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_prescribers_against_plain_comparison(spark, data_root, folder):
+    lines = [spark.read.parquet(f"{data_root}/{folder}/{t}.parquet") for t in ("drug_lines", "physician_lines", "prescription_lines")]
+    consolidated, specialists = consolidation.consolidate_strict(*lines), ingest(lines[1], prescribers.SPECIALISTS).accepted
+    con = duckdb.connect()
+    con.register("consolidated", consolidated.toPandas())
+    con.register("specialists", specialists.toPandas())
+    assert_same_rows(prescribers.compare_with_peers(consolidated, specialists), con.sql(prescribers.PEERS_SQL).df())
