@@ -32,9 +32,17 @@ _LETTERS = np.zeros(256, np.int32)  # 0: border, 1 to 26: a to z, 27: any other
 _LETTERS[ord("a"):ord("z") + 1] = np.arange(1, 27)
 _LETTERS[0xC0:] = 27
 _SIZE = 28
-_DISGUISED = re.compile(r"[a-z][0-9@$!|+]+[a-z]|[0-9@$!|+][a-z]{2,}|[a-z]{2,}[0-9@$]+$|([a-z])\1\1")
-_SPACED = re.compile(r"(?<!\S)(?:[^\s][\s]){3,}[^\s](?!\S)")
-_INNER = re.compile(r"(?<=[a-z0-9@$!])[.*_-]+(?=[a-z0-9@$!])")
+#: What makes a token ambiguous: a repeated letter, or a lookalike or separator beside a letter.
+_AMBIGUOUS = re.compile(r"([^\W\d_])\1|[0-9@$!|+.*_-][^\W\d_]|[^\W\d_][0-9@$!|+.*_-]")
+_WORD = re.compile(r"[^\W\d_]+")
+_MARKS = "\"'()[]{}<>.,;:?*#%&-_/\\=~^`"
+_STRETCHED = re.compile(r"(.)\1{3,}", re.S)
+#: Three or more single characters between spaces, with any punctuation around them.
+_SPACED = re.compile(r"(?<!\S)[^\w\s]*((?:[\w@$!|+]\s+){2,}[\w@$!|+])[^\w\s]*(?!\S)")
+#: Log-likelihoods of readings: a lookalike for its letter, a letter typed twice, a separator or mark within a word, and a separator between words. The last is read both ways, as where spelled-out words end is often a close call.
+_LOOKALIKE, _REPEATED, _WITHIN = -1.0, -1.0, -1.0
+_BETWEEN = (-1.0, 3.0)
+_SEPARATORS = frozenset(" .*_-")
 
 
 def letter_trigrams(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -61,37 +69,69 @@ def letter_trigrams(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(disguised: str, language: np.ndarray) -> str:
-    """The most likely plain word behind a disguised one (Viterbi over its letter lattice).
+def _readings(c: str, before: str, between: float) -> list[tuple[str, int, float]]:
+    """What one character may stand for: ``(text, symbol, cost)``, where symbol -1 leaves the word as it is."""
+    if c in _SEPARATORS:
+        return [(" ", 0, between), ("", -1, _WITHIN if c != " " else 0.0)]
+    if c.isalpha():
+        out = [(c, ord(c) - 96 if "a" <= c <= "z" else 27, 0.0)]
+    else:
+        out = [(x, ord(x) - 96, _LOOKALIKE) for x in LOOKALIKES.get(c, "")] or [(" ", 0, 0.0)]
+        if c in "!+|":
+            out.append(("", -1, 3 * _WITHIN))
+    return out + [("", -1, _REPEATED)] if c == before else out
 
-    Every character may stand for itself, for a letter it looks like, for nothing (a
-    separator), or repeat the letter before it. Each reading has a cost, and the trigram
-    language model weighs the letters. The state is the last two letters.
+
+def restore(disguised: str, language: np.ndarray, between: float = _BETWEEN[0]) -> str:
+    """The most likely plain words behind a disguised text (Viterbi over its character lattice).
+
+    A character may stand for itself or for letters it looks like, or repeat the letter before
+    it; a separator or space may end a word or stand within one. Each reading has a cost, and
+    the trigram language model weighs the letters and word borders. The state is the last two
+    symbols. Where all paths meet in one state, the text up to there is settled, so memory
+    stays small however long the text. More than three equal characters in a row count as three.
+    """
+    settled: list[str] = []
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    before = ""
+
+    def settle(link: tuple | None) -> None:
+        back = []
+        while link:
+            link, text = link
+            back.append(text)
+        settled.extend(reversed(back))
+
+    for c in _STRETCHED.sub(r"\1\1\1", disguised):
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for text, symbol, cost in _readings(c, before, between):
+            for (p, q), (score, link) in paths.items():
+                if symbol < 0 or symbol == q == 0:  # nothing new, or one more border after a border
+                    state, total = (p, q), score + cost
+                else:
+                    state, total = (q, symbol), score + cost + language[p, q, symbol]
+                    link = (link, text)
+                if state not in after or total > after[state][0]:
+                    after[state] = (total, link)
+        paths, before = after, c
+        if len(paths) == 1:
+            (state, (_, link)), = paths.items()
+            settle(link)
+            paths = {state: (0.0, None)}
+    settle(max(((score + (language[p, q, 0] if q else 0.0), link) for (p, q), (score, link) in paths.items()), key=lambda x: x[0])[1])
+    return "".join(settled)
+
+
+def plain_words(token: str, language: np.ndarray) -> set[str]:
+    """The words in one lower-cased token, as written and with disguises taken off.
+
+    Spelled-out words come as one token with its spaces.
     """
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for at, c in enumerate(disguised):
-        readings = [(c, 0.0)] if "a" <= c <= "z" else [(x, -1.0) for x in LOOKALIKES.get(c, "")]
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (p, q), (score, word) in paths.items():
-            steps = [((q, ord(x) - 96), score + cost + language[p, q, ord(x) - 96], word + x) for x, cost in readings]
-            if at and c == disguised[at - 1]:
-                steps.append(((p, q), score - 1.0, word))
-            elif not readings or c in "!+|":
-                steps.append(((p, q), score - 3.0, word))
-            for state, s, w in steps:
-                if state not in after or s > after[state][0]:
-                    after[state] = (s, w)
-        paths = after
-    return max((s + language[p, q, 0], w) for (p, q), (s, w) in paths.items())[1]
-
-
-def plain_words(token: str, language: np.ndarray) -> list[str]:
-    """The words in one lower-cased token without white space, with disguises taken off."""
-    joined = _INNER.sub("", token)
-    found = re.findall(r"[^\W\d_]+", token)
-    core = joined.strip("\"'()[]{}<>.,;:?*#%&-_/\\=~^`")
-    if len(core) <= 40 and _DISGUISED.search(core) or joined != token and len(core) <= 40 and max(map(len, found), default=0) == 1:
-        found.append(restore(core, language))
+    found = set(_WORD.findall(token))
+    if " " in token:
+        return {w for between in _BETWEEN for w in restore(token, language, between).split()}
+    if found and _AMBIGUOUS.search(token):
+        found.update(restore(token.strip(_MARKS), language).split())
     return found
 
 
@@ -101,10 +141,10 @@ def stems(word: str) -> list[str]:
 
 
 def tokens(text: str | None) -> set[str]:
-    """The distinct lower-cased tokens of a text, with spelled-out words (``w o r d``) put together."""
+    """The distinct lower-cased tokens of a text, and the spelled-out words (``w o r d``) as one token each."""
     low = (text or "").lower()
     out = set(low.split())
-    out.update("".join(run.split()) for run in _SPACED.findall(low))
+    out.update(" ".join(run.split()) for run in _SPACED.findall(low))
     return out
 
 
@@ -148,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     The letter model reads all of ``docs``. The classifier reads at most ``TRAINING_DOCS``
     labelled documents, chosen by a hash of their key; of near copies among them, which share
-    their smallest word hashes, it reads one, so that ordinary words of a much copied toxic
+    the smallest hashes of their three-word runs, it reads the one with the smallest key, so that ordinary words of a much copied toxic
     document get no weight. It keeps at most ``SIGNS`` signs, the most telling ones, whose
     evidence is stronger than chance among so many words. Rows with a null label are left
     out; without toxic examples every document scores alike.
@@ -156,8 +196,11 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     language = letter_trigrams(docs, text)
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).orderBy(F.xxhash64("key"), "toxic").limit(TRAINING_DOCS)
     sample = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), "key")
-    look = F.slice(F.array_sort(F.transform(F.array_distinct(F.split(F.lower("text"), r"\s+")), lambda w: F.xxhash64(w))), 1, 3)
-    sample = staged(sample.withColumn("look", look).dropDuplicates(["look", "toxic"]), "toxicity")
+    w = F.col("words")
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
+    look = F.slice(F.array_sort(F.array_distinct(runs)), 1, 3)
+    sample = sample.withColumn("words", F.split(F.lower("text"), r"\s+")).groupBy(look.alias("look"), "toxic").agg(F.min(F.struct("key", "text")).alias("one"))
+    sample = staged(sample.select("one.text", "toxic"), "toxicity")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = (Counter(), Counter())
