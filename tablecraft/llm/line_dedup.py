@@ -24,6 +24,9 @@ SHARED_RUNS = 0.1
 #: What a shorter line must hold to go when it repeats exactly: three words, or six characters in a script without spaces between words.
 WORDY = r"(?:[\p{L}\p{N}]\S*\s[^\p{L}\p{N}]*){2}[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{6}"
 
+#: What may stand before and behind a line without making it another one.
+WHITE_SPACE = " \t\r\f\v\u00a0"
+
 
 def _substrings(max_edits: int) -> Column:
     """Which substrings of a line meet: rows of ``part, less, shift``.
@@ -121,7 +124,7 @@ def reworded_lines(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> Da
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``key, places``: for each document the sorted numbers of the lines to drop.
+    """``key, text_hash, places``: for each document the sorted numbers of the lines to drop.
 
     Lines are compared lower-cased and without outer white space. Of equal lines the first
     stays, in order of key and line number. A line goes too if it is within ``max_edits``
@@ -129,8 +132,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max
     ``min_chars`` characters go only as exact repeats, and stay if they have fewer than three
     words, like a lone bracket or heading.
     """
-    lines = (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
-             .select("key", "at", F.lower(F.trim("raw")).alias("line")).where((F.length("line") >= min_chars) | F.col("line").rlike(WORDY)))
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))  # keys may repeat
+    lines = (docs.where(F.col(key).isNotNull()).select(row.alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "raw"))
+             .select("key", "at", F.lower(F.btrim("raw", F.lit(WHITE_SPACE))).alias("line")).where((F.length("line") >= min_chars) | F.col("line").rlike(WORDY)))
     lines = staged(lines.withColumn("id", F.xxhash64("line")), "line_dedup")
     place, places = F.struct("key", "at"), lines.select("key", "at", "id")
     repeats = staged(places.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("id", "first"), "line_dedup")
@@ -142,21 +146,22 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max
     near = ordered.where("b_first < a_first").select(F.col("a").alias("id")).union(reworded_lines(once)).distinct()
     known = staged(repeats.unionByName(near, allowMissingColumns=True), "line_dedup")
     gone = places.join(broadcast_if_few(known), "id").where(F.col("first").isNull() | (place != F.col("first")))
-    return gone.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("places"))
+    return gone.groupBy("key").agg(F.sort_array(F.collect_set("at")).alias("places")).select("key.*", "places")
 
 
 def dedup_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """The documents with repeated lines taken out of ``text``, and ``n_dropped_lines`` added.
 
     No document is dropped; one whose lines all stand elsewhere keeps an empty text. A null
-    text or key leaves the row as it is. Rows that share a key lose the same line numbers.
+    text or key leaves the row as it is. Rows that share a key are told apart by their texts;
+    those equal in both count as one document and keep the same lines.
     """
-    gone = repeated_lines(docs, key, text, max_edits, min_chars).withColumnsRenamed({"key": "_key", "places": "_places"})
-    joined = docs.drop("n_dropped_lines").join(gone, F.col(key) == F.col("_key"), "left").withColumn("_lines", F.split(text, "\n"))
+    gone = repeated_lines(docs, key, text, max_edits, min_chars).withColumnsRenamed({"key": "_key", "text_hash": "_hash", "places": "_places"})
+    joined = docs.drop("n_dropped_lines").join(gone, (F.col(key) == F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left").withColumn("_lines", F.split(text, "\n"))
     stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_places"))
     joined = joined.withColumn("_stay", stay)
     rebuilt = F.when(F.col("_places").isNull(), F.col(text)).otherwise(F.array_join(F.transform("_stay", lambda i: F.get("_lines", i)), "\n"))
-    return joined.withColumn(text, rebuilt).withColumn("n_dropped_lines", F.coalesce(F.size("_places"), F.lit(0))).drop("_key", "_places", "_lines", "_stay")
+    return joined.withColumn(text, rebuilt).withColumn("n_dropped_lines", F.coalesce(F.size("_places"), F.lit(0))).drop("_key", "_hash", "_places", "_lines", "_stay")
 
 
 def dedup_lines_job(spark: SparkSession, folder: str) -> DataFrame:

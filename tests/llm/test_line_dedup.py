@@ -67,3 +67,10 @@ def test_odd_and_missing_documents(odd_docs, no_docs):
     out = {r["doc_id"]: r for r in dedup_lines(odd_docs).collect()}
     assert len(out) == len(ODD_TEXTS) and out[7]["text"] == "" and out[8]["text"] == ODD_TEXTS[8] and out[3]["score"] == "mine"
     assert dedup_lines(no_docs).count() == 0
+
+
+def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
+    here, there = prose(21, 12), prose(22, 12)
+    rows = [(1, here), (2, f"{there}\n\t{here}\r"), (2, f"new words that stand only here\n{prose(23, 12)}"), (3, prose(24, 12)), (3, prose(24, 12)), (4, f"All rights reserved.\r\n\tAll rights reserved.")]
+    out = sorted((r["doc_id"], r["text"]) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert out == sorted([rows[0], (2, there), *rows[2:5], (4, "All rights reserved.\r")])
