@@ -18,19 +18,6 @@ def unique_tiles(layouts: DataFrame) -> DataFrame:
     return layouts.select("layout_id", "tile", "x", "y", "w", "h").distinct()
 
 
-def tile_cells(tiles: DataFrame, clip: int | None = None) -> DataFrame:
-    """One row per tile and covered cell; with ``clip``, only cells on a ``clip``-sized board."""
-    x0, y0 = F.col("x"), F.col("y")
-    x1, y1 = F.col("x") + F.col("w") - 1, F.col("y") + F.col("h") - 1
-    if clip is not None:
-        x0, y0 = F.greatest(x0, F.lit(0)), F.greatest(y0, F.lit(0))
-        x1, y1 = F.least(x1, F.lit(clip - 1)), F.least(y1, F.lit(clip - 1))
-    xs = F.when(x1 >= x0, F.sequence(x0, x1)).otherwise(F.array().cast("array<int>"))
-    ys = F.when(y1 >= y0, F.sequence(y0, y1)).otherwise(F.array().cast("array<int>"))
-    return (tiles.select("layout_id", "tile", F.explode(xs).alias("cx"), ys.alias("_ys"))
-            .select("layout_id", "tile", "cx", F.explode("_ys").alias("cy")))
-
-
 def overlaps(layouts: DataFrame) -> DataFrame:
     """Every pair of overlapping tiles in a layout, ``tile_a < tile_b``, with the shared
     area and both tiles' areas."""
@@ -63,16 +50,16 @@ def layout_scores(layouts: DataFrame) -> DataFrame:
 def cell_coverage(layouts: DataFrame, board: int = BOARD) -> DataFrame:
     """Every board cell of every layout: how many tiles cover it, its single owner, the
     extra tiles piled on it, and ``empty``, ``single`` or ``overlap``."""
-    tiles = unique_tiles(layouts)
-    covered = tile_cells(tiles, clip=board).groupBy("layout_id", "cx", "cy").agg(
-        F.count(F.lit(1)).alias("n_tiles"), F.min("tile").alias("_t"))
+    tile = F.struct("tile", "x", "y", "w", "h")
+    boards = layouts.groupBy("layout_id").agg(F.collect_set(tile).alias("tiles"))
     grid = F.array(*[F.struct(F.lit(cx).alias("cx"), F.lit(cy).alias("cy")) for cx in range(board) for cy in range(board)])
-    spine = layouts.select("layout_id").distinct().select("layout_id", F.inline(grid))
-    j = spine.join(covered, ["layout_id", "cx", "cy"], "left")
-    n = F.coalesce("n_tiles", F.lit(0)).cast("bigint")
-    return j.select(
+    cx, cy = F.col("cx"), F.col("cy")
+    covering = F.filter("tiles", lambda t: (t["x"] <= cx) & (cx < t["x"] + t["w"]) & (t["y"] <= cy) & (cy < t["y"] + t["h"]))
+    cells = boards.select("layout_id", "tiles", F.inline(grid)).select("layout_id", "cx", "cy", covering.alias("on"))
+    n = F.size("on").cast("bigint")
+    return cells.select(
         "layout_id", "cx", "cy", n.alias("n_tiles"),
-        F.when(n == 1, F.col("_t")).alias("owner"),
+        F.when(n == 1, F.get("on", F.lit(0))["tile"]).alias("owner"),
         F.greatest(n - 1, F.lit(0)).alias("extra"),
         F.when(n == 0, "empty").when(n == 1, "single").otherwise("overlap").alias("state"),
     )

@@ -48,3 +48,16 @@ def test_touching_edges_do_not_overlap(spark):
 def test_overlap_plan_is_not_cartesian(spark):
     plan = rectangles.overlaps(_layouts(spark))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_cell_coverage_ships_no_table_to_all_tasks(spark):
+    plan = rectangles.cell_coverage(_layouts(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan and "Join" not in plan
+
+
+def test_cells_past_the_board_are_left_out_and_extra_tiles_counted(spark):
+    rows = [(1, "A", -1, 8, 2, 4), (1, "B", 0, 9, 1, 1), (1, "B", 0, 9, 1, 1), (1, "C", 0, 9, 12, 1), (1, "D", 3, 3, 0, 2)]
+    cov = rectangles.cell_coverage(spark.createDataFrame(rows, "layout_id bigint, tile string, x int, y int, w int, h int")).collect()
+    got = {(r["cx"], r["cy"]): (r["n_tiles"], r["owner"], r["extra"]) for r in cov}
+    expected = {(0, 8): (1, "A", 0), (0, 9): (3, None, 2), **{(x, 9): (1, "C", 0) for x in range(1, 10)}}
+    assert len(cov) == 100 and got == {(x, y): expected.get((x, y), (0, None, 0)) for x in range(10) for y in range(10)}
