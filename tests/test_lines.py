@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecraft.sources.lines import read_numbered_lines, read_url_lines
+from tablecraft.sources.sinks import _under_header, write_named_text
 
 
 def _write(folder, name, lines, bom=False):
@@ -42,3 +44,16 @@ def test_web_addresses_give_the_same_lines(spark, scratch):
 def test_missing_address_fails_the_job(spark, scratch):
     with pytest.raises(RuntimeError, match="missing.csv"):
         read_url_lines(spark, [f"file://{scratch}/missing.csv"])
+
+
+def test_a_named_file_starts_with_its_header_and_sorts_nothing(spark, scratch):
+    lines = spark.range(5000).repartition(7).select(F.when(F.col("id") % 10 > 0, F.concat(F.lit("line "), "id")).otherwise("").alias("line"))
+    write_named_text(lines, f"{scratch}/out.csv", header="line")
+    with open(f"{scratch}/out.csv") as f:
+        first, *rest = f.read().splitlines()
+    assert first == "line" and sorted(rest) == sorted(f"line {i}" for i in range(5000) if i % 10)
+    write_named_text(lines.where("false"), f"{scratch}/none.csv", header="line")
+    with open(f"{scratch}/none.csv") as f:
+        assert f.read() == "line\n"
+    plan = _under_header(lines.withColumnRenamed("line", "value"), "line")._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
