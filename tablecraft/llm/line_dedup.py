@@ -94,6 +94,18 @@ def _word_runs(lines: DataFrame) -> DataFrame:
     return hashed.withColumn("runs", F.array_distinct(F.when(F.size("_w") < MANY_WORDS, h).otherwise(least))).drop("_w", "_h")
 
 
+def _met_leaders(held: DataFrame, leaders: DataFrame, chars_per_edit: int) -> DataFrame:
+    """The rows of ``held`` with each earlier ``leader`` of their run whose length is near theirs.
+
+    Rows meet by run alone and classes are compared in the join, so each row is sent once
+    and not once for every class it may meet.
+    """
+    line, other = held.alias("line"), leaders.alias("other")
+    classes = F.abs(F.col("line.class") - F.col("other.class")) <= 1
+    lengths = F.abs(F.col("leader.n") - F.col("line.n")) * chars_per_edit <= F.greatest("leader.n", "line.n")
+    return line.join(other, (F.col("line.run") == F.col("other.run")) & classes & lengths & (F.col("leader.first") < F.col("line.first"))).select("line.*", "leader")
+
+
 def reworded_lines(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``id`` of the different ``lines`` (``id, first, line``) that nearly equal one with a smaller ``first``.
 
@@ -109,9 +121,7 @@ def reworded_lines(lines: DataFrame, chars_per_edit: int = CHARS_PER_EDIT) -> Da
     shared = broadcast_if_few(staged(runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run"), "line_dedup"), 4_000_000)
     held = staged(runs.join(shared, "run", "left_semi"), "line_dedup")
     leaders = held.groupBy("run", "class").agg(F.min(F.struct("first", "id", "n")).alias("leader"))
-    leaders = broadcast_if_few(staged(leaders, "line_dedup"))
-    probes = held.withColumn("class", F.explode(F.array(*[F.col("class") + d for d in (-1, 0, 1)])))
-    met = probes.join(leaders, ["run", "class"]).where((F.col("leader.first") < F.col("first")) & (F.abs(F.col("leader.n") - F.col("n")) * chars_per_edit <= F.greatest("leader.n", "n")))
+    met = _met_leaders(held, broadcast_if_few(staged(leaders, "line_dedup")), chars_per_edit)
     pairs = met.groupBy(F.col("id").alias("a"), F.col("leader.id").alias("b"), "n_runs").agg(F.count("*").alias("n")).where(F.col("n") >= SHARED_RUNS * F.col("n_runs"))
     pairs = staged(pairs.select("a", "b"), "line_dedup")
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line_dedup")

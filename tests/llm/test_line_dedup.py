@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tablecraft.llm.line_dedup import dedup_lines, near_lines
+from tablecraft.llm.line_dedup import _met_leaders, dedup_lines, near_lines
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -74,3 +74,11 @@ def test_rows_that_share_a_key_lose_only_their_own_repeats(spark):
     rows = [(1, here), (2, f"{there}\n\t{here}\r"), (2, f"new words that stand only here\n{prose(23, 12)}"), (3, prose(24, 12)), (3, prose(24, 12)), (4, f"All rights reserved.\r\n\tAll rights reserved.")]
     out = sorted((r["doc_id"], r["text"]) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert out == sorted([rows[0], (2, there), *rows[2:5], (4, "All rights reserved.\r")])
+
+
+def test_lines_meet_earlier_leaders_of_like_length_and_are_sent_once(spark):
+    held = spark.createDataFrame([(i, i, n, c, 1, run) for i, n, c, run in [(1, 100, 5, 7), (2, 105, 6, 7), (3, 120, 7, 7), (4, 100, 5, 8), (5, 104, 5, 7)]], "id long, first long, n int, class int, n_runs int, run long")
+    leaders = held.groupBy("run", "class").agg(F.min(F.struct("first", "id", "n")).alias("leader"))
+    met = _met_leaders(held, leaders, 10)
+    assert sorted((r["id"], r["leader"]["id"]) for r in met.collect()) == [(2, 1), (5, 1), (5, 2)]
+    assert "Generate" not in met._jdf.queryExecution().executedPlan().toString()
