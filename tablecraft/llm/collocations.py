@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.tables import broadcast_if_few, staged
+from tablecraft.llm.tables import broadcast_if_few, rows_sent_to_python, staged
 from tablecraft.session import read_table
 
 #: Words of the longest phrase, occurrences a phrase needs, the share of them inside one longer phrase that makes it redundant, and phrases listed per language.
@@ -154,7 +154,8 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", listed
     Null texts hold no words; a null language counts as ``und``. Every row counts, repeated
     ones and those with equal keys too.
     """
-    words = staged(count_words(docs, text, lang), "collocations")
+    # A row holds megabytes of words. Each is a row group of its own, so that readers hold one at a time.
+    words = staged(count_words(docs, text, lang), "collocations", **{"parquet.block.row.count.limit": 1})
     singles = words.select("lang", F.inline(F.arrays_zip("words", "codes", "times"))).where("codes != 0").groupBy("lang", F.col("words").alias("phrase"), F.col("codes").alias("key")).agg(F.sum("times").alias("f"))
     totals = staged(words.select("lang", F.inline(F.arrays_zip("codes", "times"))).where("codes != 0").groupBy("lang").agg(F.sum("times").alias("n")), "collocations")
     found = staged(singles.where(F.col("f") >= MIN_COUNT).select("lang", "key", "phrase", "f", F.array("key").alias("codes")), "collocations")
@@ -163,9 +164,11 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", listed
 
     levels = [found]
     for n in range(1, LONGEST):
-        stripes = count_stripes(words, n, common, common if n == 1 else _frequency_map(found))
-        longer = stripes.select("key", F.inline("more")).join(vocabulary, "next").join(found.select("key", "lang", "phrase", "codes"), "key")
-        found = staged(longer.select("lang", _appended(F.col("key"), F.col("next")).alias("key"), F.concat_ws(" ", "phrase", "word").alias("phrase"), F.col("n").alias("f"), F.concat("codes", F.array("next")).alias("codes")), "collocations")
+        frequent = common if n == 1 else _frequency_map(found)
+        with rows_sent_to_python(docs.sparkSession, 1):
+            stripes = count_stripes(words, n, common, frequent)
+            longer = stripes.select("key", F.inline("more")).join(vocabulary, "next").join(found.select("key", "lang", "phrase", "codes"), "key")
+            found = staged(longer.select("lang", _appended(F.col("key"), F.col("next")).alias("key"), F.concat_ws(" ", "phrase", "word").alias("phrase"), F.col("n").alias("f"), F.concat("codes", F.array("next")).alias("codes")), "collocations")
         levels.append(found)
     return _rank(levels, totals, listed)
 

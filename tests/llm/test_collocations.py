@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from tablecraft.llm import collocations as phrases
 from tablecraft.llm.collocations import collocations
 from tests.llm.conftest import ODD_TEXTS
 
@@ -43,3 +46,22 @@ def test_phrases_equal_plain_counts(spark):
 
 def test_tables_without_phrases(odd_docs, no_docs):
     assert collocations(no_docs).count() == 0 and collocations(odd_docs.where("doc_id < 6")).count() == 0
+
+
+def test_tasks_hold_one_row_of_words_at_a_time(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, real = spark.conf.get(setting), phrases.count_stripes
+
+    def checked(words, *args):
+        def one_row_each(batches):
+            for batch in batches:
+                assert batch.num_rows == 1
+                yield pa.RecordBatch.from_arrays([pa.array([1])], ["n"])
+
+        assert words.mapInArrow(one_row_each, "n long").count() == 2
+        return real(words, *args)
+
+    monkeypatch.setattr(phrases, "count_stripes", checked)
+    table = spark.createDataFrame([(lang, "in the house " * 40) for lang in ("en", "de")], "lang string, text string").coalesce(1)
+    assert collocations(table).count() > 0
+    assert spark.conf.get(setting) == before
