@@ -14,8 +14,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing code points U+0000 to U+0020 (space, tab and control characters).
-_EDGE_C0 = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Code points U+0000 to U+0020 (space, tab and control characters).
+_C0 = "".join(map(chr, range(0x21)))
 
 
 def _field_pattern(sep: str) -> str:
@@ -29,10 +29,12 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Fields of ``line`` as an array of text, quotes and spaces kept.
 
     Empty fields are kept and an empty line gives one empty field, so joining the
-    fields with ``sep`` gives the line back.
+    fields with ``sep`` gives the line back. A line without any quote is simply cut at
+    its separators, which is many times faster.
     """
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_pattern(sep)), F.lit(1))
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_field_pattern(sep)), F.lit(1))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, re.escape(sep), -1))
 
 
 def field_count(line: Column | str, sep: str = ",") -> Column:
@@ -42,7 +44,7 @@ def field_count(line: Column | str, sep: str = ",") -> Column:
 
 def trim_c0(c: Column) -> Column:
     """Trim every leading and trailing code point from U+0000 to U+0020."""
-    return F.regexp_replace(c, _EDGE_C0, "")
+    return F.btrim(c, F.lit(_C0))
 
 
 def clean_field(c: Column, keep_commas: bool = False) -> Column:
