@@ -197,7 +197,10 @@ def valid_records(tagged: DataFrame, spec: RecordSpec, with_key_label: bool = Fa
     if with_key_label:
         parts = [clean_field(field_at(fields, f.position), spec.keep_commas) for f in spec.key_fields]
         cols.append(composite_key(*parts).alias("key_label"))
-    return tagged.where(F.col("valid")).select(*cols)
+    records = tagged.where(F.col("valid")).select(*cols)
+    # Joins and filters on the fields test them again. They must test the values computed here:
+    # put before this step, each test would split and clean every line anew, many times over.
+    return records.select(F.inline(F.array(F.struct(*records.columns))))
 
 
 def dedup_reject_all(records: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -225,10 +228,11 @@ def duplicate_key_report(records: DataFrame, spec: RecordSpec) -> DataFrame:
     of keys that really repeat are gathered, in ascending order.
     """
     grouped = ["source", "key_label", *spec.key]  # different keys may share a label
-    counts = records.groupBy(*grouped).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= 2)
-    lines = records.select(*grouped, "line_no").join(counts.select(*grouped), grouped, "left_semi")
-    listed = lines.groupBy(*grouped).agg(F.array_join(F.transform(F.sort_array(F.collect_list("line_no")), lambda n: n.cast("string")), "-").alias("line_nos"))
-    return counts.join(listed, grouped).select(
+    repeated = records.groupBy(*grouped).agg(F.count(F.lit(1)).alias("times")).where(F.col("times") >= 2)
+    lines = records.select(*grouped, "line_no").join(repeated.select(*grouped), grouped, "left_semi")
+    line_nos = F.array_join(F.transform(F.sort_array(F.collect_list("line_no")), lambda n: n.cast("string")), "-")
+    listed = lines.groupBy(*grouped).agg(F.count(F.lit(1)).alias("times"), line_nos.alias("line_nos"))
+    return listed.select(
         F.lit(spec.table_name).alias("table_name"),
         "source",
         "key_label",

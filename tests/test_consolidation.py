@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablecraft.operators.records import SPECS, ingest
 from tablecraft.plans.consolidation import consolidate_files, consolidate_lenient, consolidate_strict, current_run, run_strict
 
 BOM = "﻿"
@@ -78,6 +79,15 @@ def test_strict_keeps_the_four_expected_rows(spark):
     ]
 
 
+def test_joins_on_keys_do_not_parse_lines_again(spark):
+    rx_lines = _inputs(spark)[2]
+    records = ingest(rx_lines, SPECS["prescription_lines"])
+    for joined in (records.repeats, records.accepted.join(spark.range(3).toDF("npi"), "npi"), records.accepted.where("drug_simple_name = 'GAMMA'")):
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        tests = [line for line in plan.splitlines() if "Filter" in line]
+        assert tests and not any("element_at" in line for line in tests)
+
+
 def test_strict_run_writes_side_files_export_and_audit(spark, scratch):
     run = run_strict(spark, *_inputs(spark), out_dir=f"file:{scratch}")
     names = sorted(os.listdir(scratch))
